@@ -159,10 +159,12 @@ class TrainedModel:
     prep: Preprocessor
     model: object
     info: dict = field(default_factory=dict)
+    order: list[str] = field(default_factory=list)
 
     @property
     def features(self) -> list[str]:
-        return self.prep.numeric + self.prep.text
+        """Input columns in the order of the training table."""
+        return self.order or (self.prep.numeric + self.prep.text)
 
     def score(self, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """``keep`` columns (default: key) plus ``probability``, ``margin`` and ``predicted``."""
@@ -199,7 +201,10 @@ class TrainedModel:
     def load(cls, spark: SparkSession, path: str) -> TrainedModel:
         m = json.loads(spark.read.text(f"{path}/manifest").first()["value"])
         model = _MODEL_CLASSES[m["kind"]].load(f"{path}/model")
-        return cls(m["kind"], m["key"], m["label"], Preprocessor.from_json(m["preprocessing"]), model, m.get("info", {}))
+        return cls(
+            m["kind"], m["key"], m["label"], Preprocessor.from_json(m["preprocessing"]), model, m.get("info", {}),
+            m.get("features", []),
+        )
 
 
 def _estimator(kind: str, n_rows: int, preset: str = "fast", seed: int = 42, **overrides):
@@ -245,7 +250,9 @@ def fit(
     info = {"n_train": n, "preset": preset if kind == "boosted_trees" else None}
     if kind == "random_forest":
         info["max_depth"] = model.getOrDefault("maxDepth")
-    return TrainedModel(kind, key, label, prep, model, info)
+    wanted = set(numeric) | set(text)
+    order = [c for c in train.columns if c in wanted]
+    return TrainedModel(kind, key, label, prep, model, info, order)
 
 
 def coefficients(model: TrainedModel) -> DataFrame:
