@@ -55,7 +55,8 @@ def train_logistic(spark: SparkSession, root: str) -> DataFrame:
     category indicator, plus the intercept.
     """
     df = labelled_applications(spark, root)
-    model = training.fit(df, "logistic", AMOUNT_COLUMNS, TEXT_COLUMNS, "SK_ID_CURR", "TARGET")
+    # A tight tolerance: the coefficients themselves are the result.
+    model = training.fit(df, "logistic", AMOUNT_COLUMNS, TEXT_COLUMNS, "SK_ID_CURR", "TARGET", tol=1e-10)
     return training.coefficients(model)
 
 

@@ -214,7 +214,7 @@ def low_cardinality_columns(df: DataFrame, target: str = "TARGET", limit: int =
     so high-cardinality columns never reach an exact distinct count.
     """
     cols = [c for c in df.columns if c != target]
-    screen = distinct_counts(df, cols, approx=True).where(F.col("n") < 2 * limit).collect()
+    screen = distinct_counts(df, cols, approx=True, rsd=0.05).where(F.col("n") < 2 * limit).collect()
     survivors = [r["column"] for r in screen]
     if not survivors:
         return df.sparkSession.createDataFrame([], "column string, n_distinct bigint")
@@ -222,9 +222,21 @@ def low_cardinality_columns(df: DataFrame, target: str = "TARGET", limit: int =
     return exact.where(F.col("n") < limit).select("column", F.col("n").alias("n_distinct"))
 
 
-def low_cardinality_screen_approx(df: DataFrame) -> DataFrame:
-    """Approximate distinct counts of every column (HyperLogLog++, 1% relative deviation)."""
-    return distinct_counts(df, df.columns, approx=True).select("column", F.col("n").alias("approx_distinct"))
+def low_cardinality_screen_approx(df: DataFrame, rsd: float = 0.02, exact_below: int = 40) -> DataFrame:
+    """Approximate distinct counts of every column (HyperLogLog++), exact where the estimate is small.
+
+    Columns whose estimate is under ``exact_below`` are recounted exactly
+    (they have few values, so that count is cheap), so no low-cardinality
+    column is misclassified.
+    """
+    approx = distinct_counts(df, df.columns, approx=True, rsd=rsd)
+    small = [r["column"] for r in approx.where(F.col("n") < exact_below).collect()]
+    if not small:
+        return approx.select("column", F.col("n").alias("approx_distinct"))
+    exact = distinct_counts(df, small, approx=False).select("column", F.col("n").alias("_exact"))
+    return approx.join(F.broadcast(exact), "column", "left").select(
+        "column", F.coalesce("_exact", "n").cast("bigint").alias("approx_distinct")
+    )
 
 
 def default_rate_by_group(df: DataFrame, group: str, label: str = "TARGET") -> DataFrame:

@@ -211,7 +211,7 @@ def _estimator(kind: str, n_rows: int, preset: str = "fast", seed: int = 42, **o
     if kind == "logistic":
         params = dict(
             maxIter=LOGISTIC_MAX_ITER, regParam=1.0 / max(n_rows, 1), elasticNetParam=0.0,
-            standardization=False, fitIntercept=True, tol=1e-9,
+            standardization=False, fitIntercept=True, tol=1e-6,
         )
         params.update(overrides)
         return LogisticRegression(featuresCol="features", labelCol="_label", **params)

@@ -37,7 +37,7 @@ def test_logistic_matches_newton_optimum(spark):
         y = int(rng.random() < 1 / (1 + math.exp(-(0.8 * a - 0.5 * b + (0.7 if cat == "x" else 0.0)))))
         rows.append((i, float(a), float(b) if i % 17 else None, cat, y))
     df = spark.createDataFrame(rows, "id long, a double, b double, c string, TARGET int")
-    model = training.fit(df, "logistic", ["a", "b"], ["c"], "id", "TARGET")
+    model = training.fit(df, "logistic", ["a", "b"], ["c"], "id", "TARGET", tol=1e-10)
     coef = dict(zip(model.prep.names() + ["(intercept)"], list(model.model.coefficients.toArray()) + [model.model.intercept]))
     # Same features built in NumPy: median fill, population z-score, indicators.
     pdf = df.toPandas()
