@@ -3,9 +3,11 @@
 The applicant table (both application files) is extended with application
 features and left-joined, on ``SK_ID_CURR``, to the profiles of the child
 tables.  Every profile leaves its aggregation hash-partitioned on
-``SK_ID_CURR``, so the joins reuse that partitioning: only the applicant
-side is exchanged.  Profiles are never broadcast -- they grow with the
-applicant count.
+``SK_ID_CURR``, so a sort-merge join reuses that partitioning and only the
+applicant side is exchanged.  No broadcast is hinted: Spark broadcasts a
+profile only when its measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` (small inputs), and falls back to
+the co-partitioned join as the profiles grow with the applicant count.
 """
 
 from __future__ import annotations
