@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendroll.llm.common import map_batches, read_table, text_bytes, words
+from lendroll.llm.common import read_table, text_bytes, words
+from lendroll.session import ship_package
 
 K1, B = 1.2, 0.75
 BLOCK = 16
@@ -136,39 +136,48 @@ class ItemIndex:
         return len(part & shingles(near, n)) / len(part)
 
 
-def find_contamination(
-    docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text"
-) -> DataFrame:
-    """``(doc_id, item_id, score, question_overlap, answer_overlap)``: one row per document and test item found in it.
+MATCHES = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 
-    ``score`` is the BM25 score relative to the item's own text.  NULL, empty and
-    wordless texts match nothing; repeated items and documents are reported
-    as often as they occur; other columns are ignored.
 
-    The items are indexed in parts of ``PART_ITEMS``, each sent to all tasks,
-    so what is broadcast is bounded however large the benchmark.
+def benchmark_matches(items: DataFrame, text: str | Column = "text", item_key: str = "item_id", item_text: str = "text") -> Column:
+    """Array of the test items found in a text, each with its score and overlaps; empty for NULL and wordless texts.
+
+    ``score`` is the BM25 score of the best passage relative to the item's
+    own text.  Items without words match nothing; repeated items are all
+    reported.  The items are indexed in parts of ``PART_ITEMS``, each sent to
+    the tasks by itself, so a broadcast is bounded however large the benchmark.
     """
-    session = docs.sparkSession
+    session = items.sparkSession
+    ship_package(session)
     known = items.select(F.col(item_key).cast("long").alias("id"), text_bytes(item_text).alias("text"))
-    count = known.count()
-    parts = max(1, -(-count // PART_ITEMS))
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), text_bytes(text).alias("text"))
-    out = None
-    for part in range(parts):
-        chosen = known.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part) if parts > 1 else known
+    parts = max(1, -(-known.count() // PART_ITEMS))
+
+    def search(part: int) -> Column:
+        chosen = known.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part)
         shared = session.sparkContext.broadcast(ItemIndex([(r.id, bytes(r.text)) for r in chosen.collect()]))
 
-        def run(batch: pa.RecordBatch, shared=shared) -> Iterator[dict[str, object]]:
-            index = shared.value
-            names = ("doc_id", "item_id", "score", "question_overlap", "answer_overlap")
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                keys, texts = (batch.column(i).slice(at, TEXTS_AT_ONCE).to_pylist() for i in (0, 1))
-                found = [(keys[t], *rest) for t, *rest in index.matches(texts)]
-                yield {n: [f[i] for f in found] for i, n in enumerate(names)}
-
-        here = map_batches(rows, run, "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
-        out = here if out is None else out.union(here)
-    return out
+        @F.arrow_udf(MATCHES)
+        def matches(texts: pa.Array) -> pa.Array:
+            out: list[list[tuple]] = [[] for _ in range(len(texts))]
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                for row, *found in shared.value.matches(texts.slice(at, TEXTS_AT_ONCE).to_pylist()):
+                    out[at + row].append(dict(zip(("item_id", "score", "question_overlap", "answer_overlap"), found, strict=True)))
+            number = pa.float64()
+            return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("score", number), ("question_overlap", number), ("answer_overlap", number)])))
+
+        return matches(text_bytes(text))
+
+    return F.concat(*[search(part) for part in range(parts)])
+
+
+def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document and test item found in it: ``doc_id``, ``item_id``, ``score`` and both overlaps.
+
+    Repeated documents are reported as often as they occur; an empty table
+    gives no rows; other columns are ignored.
+    """
+    found = docs.select(F.col(key).cast("long").alias("doc_id"), benchmark_matches(items, text).alias("found"))
+    return found.select("doc_id", F.explode("found").alias("match")).select("doc_id", "match.*")
 
 
 def find_corpus_contamination(spark: SparkSession, root: str) -> DataFrame:

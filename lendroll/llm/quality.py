@@ -14,13 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendroll.llm.common import map_batches, read_table, remainder, text_bytes
 
 PASSAGE_BYTES = 1200
 SAMPLE = 4000
+TEXTS_AT_ONCE = 512
 THRESHOLD = 0.3
 HELD_OUT_FOLDS = 5
 #: ASCII bytes one by one, and all others together.
@@ -150,20 +151,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key:
     return AttentionModel.start().fit(np.concatenate(data).astype(float), np.array([len(x) for x in data]), labels_found)
 
 
-def score_quality(docs: DataFrame, model: AttentionModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, score)``: how likely each whole text is a good one, from 0 to 1.
-
-    NULL text is empty and scored as an empty passage; repeated rows are
-    scored alike; an empty table gives no rows; other columns are ignored.
-    """
+def quality_score(model: AttentionModel, text: str | Column = "text") -> Column:
+    """How likely each whole text is a good one, from 0 to 1; NULL text is empty and scored as an empty passage."""
     light = AttentionModel({k: v.astype(np.float32) for k, v in model.weights.items()})
 
-    def run(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
-        for at in range(0, len(batch), 512):
-            part = batch.slice(at, 512)
-            yield {"doc_id": part.column(0), "score": light.score(*encode(part.column(1).to_pylist())).astype(float)}
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = (texts.slice(at, TEXTS_AT_ONCE).to_pylist() for at in range(0, len(texts), TEXTS_AT_ONCE))
+        return pa.array([float(x) for part in parts for x in light.score(*encode(part))], pa.float64())
 
-    return map_batches(docs.select(F.col(key).cast("long").alias("doc_id"), text_bytes(text).alias("text")), run, "doc_id long, score double")
+    return score(text_bytes(text))
 
 
 def train_on_folds(docs: DataFrame, labels: DataFrame) -> AttentionModel:
@@ -174,7 +171,8 @@ def train_on_folds(docs: DataFrame, labels: DataFrame) -> AttentionModel:
 def score_corpus_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score and decision for every document."""
     docs = read_table(spark, root, "documents")
-    return score_quality(docs, train_on_folds(docs, read_table(spark, root, "labels"))).select(
+    model = train_on_folds(docs, read_table(spark, root, "labels"))
+    return docs.select("doc_id", quality_score(model).alias("score")).select(
         "doc_id", (remainder("doc_id", HELD_OUT_FOLDS) == 0).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendroll.llm.common import map_batches, read_table, text_bytes, written
+from lendroll.session import ship_package
 
 THRESHOLD = 100
 REACH = 64
@@ -162,18 +163,19 @@ def repeated_windows(texts: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, text, spans)`` of every row: its UTF-8 bytes and the byte spans ``[start, end)`` that repeat earlier text.
-
-    Earlier means a smaller ``key``, or an earlier start in the same text;
-    strings are judged on the input, not on what is left of it.  NULL text is
-    empty; texts shorter than ``THRESHOLD`` bytes have no spans; rows that are
-    equal in key and text count as one document and get the same spans; an
-    empty table gives no rows; other columns are ignored.  ``key`` must not
-    stand for two different texts.
+    """``(doc_id, text, rest, spans)`` of every row: its UTF-8 bytes, its other columns as one, and the spans that repeat earlier text.
+
+    A span is ``[lo, end)`` in bytes.  Earlier means a smaller ``key``, or an
+    earlier start in the same text; strings are judged on the input, not on
+    what is left of it.  NULL text is empty; texts shorter than ``THRESHOLD``
+    bytes have no spans; rows that are equal in key and text count as one
+    document and get the same spans; an empty table gives no rows.  ``key``
+    must not stand for two different texts.
     """
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_bytes(text).alias("text"))
+    rest = [F.col(c) for c in docs.columns if c not in (key, text)]
+    texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_bytes(text).alias("text"), *([F.struct(*rest).alias("rest")] if rest else []))
     placed = texts.repartition("doc_id")
-    found = repeated_windows(texts, placed)
+    found = repeated_windows(texts.select("doc_id", "text"), placed)
     span = F.struct("lo", (F.col("lo") + F.col("n") + THRESHOLD - 1).alias("end"))
     return placed.join(found.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "doc_id", "left")
 
@@ -188,29 +190,39 @@ def strip_repeats(text: bytes, spans: list[dict[str, int]] | None, characters: b
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), runs
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, text, n_bytes, n_removed, n_spans, kept_sha256)``: every text without its repeated bytes.
+REPORT = "struct<text: string, n_bytes: long, n_removed: long, n_spans: long, kept_sha256: string>"
 
-    ``text`` is valid UTF-8 and keeps any character of which some bytes are
-    not repeated; the counts and the digest are exact to the byte.  Other
-    cases are as in :func:`repeated_spans`.
-    """
 
-    def run(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
-        for at in range(0, len(batch), 256):
-            part = batch.slice(at, 256)
-            keys, raw, spans = (c.to_pylist() for c in part.columns)
-            left = [strip_repeats(t, s) for t, s in zip(raw, spans, strict=True)]
-            yield {
-                "doc_id": keys, "text": [strip_repeats(t, s, True)[0].decode() for t, s in zip(raw, spans, strict=True)],
-                "n_bytes": [len(t) for t in raw], "n_removed": [len(t) - len(k) for t, (k, _) in zip(raw, left, strict=True)],
-                "n_spans": [len(r) for _, r in left], "kept_sha256": [hashlib.sha256(k).hexdigest() for k, _ in left],
-            }
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """All columns of ``docs`` with repeated passages cut from ``text``, then ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256``.
 
-    schema = "doc_id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return map_batches(repeated_spans(docs, key, text).select("doc_id", "text", "spans"), run, schema)
+    The text stays valid UTF-8 and keeps any character of which some bytes
+    are not repeated; the counts and the digest are exact to the byte.
+    Columns of ``docs`` named like a new one are replaced.  Other cases are
+    as in :func:`repeated_spans`.
+    """
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf(REPORT)
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out = []
+        for raw, found in zip(texts, spans, strict=True):
+            whole, found = raw.as_py(), found.as_py()
+            kept, runs = strip_repeats(whole, found)
+            legible = strip_repeats(whole, found, characters=True)[0].decode() if runs else whole.decode()
+            out.append((legible, len(whole), len(whole) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
+        names = ("text", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string())
+        return pa.StructArray.from_arrays([pa.array([r[i] for r in out], kinds[i]) for i in range(5)], names)
+
+    spans = repeated_spans(docs, key, text)
+    done = spans.withColumn("cut", cut("text", "spans"))
+    new = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
+    source = {key: F.col("doc_id"), text: F.col("cut.text")}
+    old = [source.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns if c not in new]
+    return done.select(*old, *[f"cut.{c}" for c in new])
 
 
 def remove_corpus_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is removed from every document, with a digest of what is left."""
-    return remove_repeats(read_table(spark, root, "documents")).drop("text")
+    return remove_repeats(read_table(spark, root, "documents").select("doc_id", "text")).drop("text")
