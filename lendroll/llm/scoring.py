@@ -15,7 +15,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
 from itertools import chain, repeat
 
 import numpy as np
@@ -83,7 +84,11 @@ class LogBilinear:
         return cls(rng.normal(0, 0.3, shape), eye * 0.7, eye * 0.7, rng.normal(0, 0.3, shape), np.log(unigram))
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([x.ravel() for x in vars(self).values()])
+        return np.concatenate([getattr(self, f.name).ravel() for f in fields(self)])
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        return self.log_probabilities()
 
     @classmethod
     def from_flat(cls, flat: np.ndarray) -> LogBilinear:
@@ -91,37 +96,42 @@ class LogBilinear:
         cuts = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
         return cls(*(part.reshape(s) for part, s in zip(np.split(np.asarray(flat), cuts), shapes, strict=True)))
 
-    def log_probabilities(self, contexts: np.ndarray) -> np.ndarray:
-        """Normalised log10 probability of every class after each context ``far * CLASSES + near``."""
-        hidden = (self.classes @ self.far)[contexts // CLASSES] + (self.classes @ self.near)[contexts % CLASSES]
-        scores = (hidden @ self.targets.T + self.bias).astype(np.float32)
-        scores -= scores.max(axis=1, keepdims=True)
-        return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.float32(np.log(10))
-
-    def fit(self, triples: np.ndarray, counts: np.ndarray, unigram: np.ndarray, epochs: int = 3, batch: int = 8192, rate: float = 0.1) -> LogBilinear:
-        """Noise-contrastive estimation on counted ``(far, near, target)`` codes, with one noise sample for each batch."""
-        rng, eye = np.random.default_rng(17), np.eye(CLASSES, dtype=np.float32)
+    def hidden(self, contexts: np.ndarray) -> np.ndarray:
+        return (self.classes @ self.far)[contexts // CLASSES] + (self.classes @ self.near)[contexts % CLASSES]
+
+    def log_probabilities(self) -> np.ndarray:
+        """Normalised log10 probability of every class (column) after every context ``far * CLASSES + near`` (row)."""
+        out = np.empty((CLASSES**2, CLASSES), np.float32)
+        for at in range(0, len(out), CLASSES * 16):
+            rows = np.arange(at, min(len(out), at + CLASSES * 16))
+            scores = (self.hidden(rows) @ self.targets.T + self.bias).astype(np.float32)
+            scores -= scores.max(axis=1, keepdims=True)
+            out[rows] = (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.float32(np.log(10))
+        return out
+
+    def fit(self, counts: np.ndarray, unigram: np.ndarray, epochs: int = 6, batch: int = 512, rate: float = 0.1) -> LogBilinear:
+        """Noise-contrastive estimation on how often each class followed each context, with one noise sample for each batch."""
+        rng = np.random.default_rng(17)
         squares = {k: np.full_like(v, 1e-6) for k, v in vars(self).items()}
         log_noise = np.log(NOISE * unigram)
+        seen = np.flatnonzero(counts.any(axis=1))
         for _ in range(epochs):
-            order = rng.permutation(len(triples))
+            order = rng.permutation(seen)
             for at in range(0, len(order), batch):
-                chosen = order[at : at + batch]
-                code, weight = triples[chosen], counts[chosen] / counts[chosen].sum()
-                far, near, target = code // CLASSES**2, code // CLASSES % CLASSES, code % CLASSES
-                noise = rng.choice(CLASSES, NOISE, p=unigram)
-                hidden = (self.classes @ self.far)[far] + (self.classes @ self.near)[near]
-                real = (hidden * self.targets[target]).sum(axis=1) + self.bias[target] - log_noise[target]
-                false = hidden @ self.targets[noise].T + self.bias[noise] - log_noise[noise]
-                d_real = -weight / (1 + np.exp(np.clip(real, -30, 30)))
-                d_false = weight[:, None] / (1 + np.exp(-np.clip(false, -30, 30)))
-                d_hidden = d_real[:, None] * self.targets[target] + d_false @ self.targets[noise]
-                by_far, by_near = eye[far].T @ d_hidden, eye[near].T @ d_hidden
-                g_targets = eye[target].T @ (d_real[:, None] * hidden) + eye[noise].T @ (d_false.T @ hidden)
-                g_bias = np.bincount(target, d_real, CLASSES) + np.bincount(noise, d_false.sum(axis=0), CLASSES)
+                rows = order[at : at + batch]
+                real = counts[rows].astype(float)
+                real /= real.sum()
+                noise = rng.multinomial(NOISE, unigram) * real.sum(axis=1, keepdims=True)
+                hidden = self.hidden(rows)
+                # How likely each class is to be data rather than noise.
+                data = 1 / (1 + np.exp(-np.clip(hidden @ self.targets.T + self.bias - log_noise, -30, 30)))
+                miss = noise * data - real * (1 - data)
+                pull, by_far, by_near = miss @ self.targets, np.zeros_like(self.classes), np.zeros_like(self.classes)
+                np.add.at(by_far, rows // CLASSES, pull)
+                np.add.at(by_near, rows % CLASSES, pull)
                 gradient = {
                     "classes": by_far @ self.far.T + by_near @ self.near.T, "near": self.classes.T @ by_near,
-                    "far": self.classes.T @ by_far, "targets": g_targets, "bias": g_bias,
+                    "far": self.classes.T @ by_far, "targets": miss.T @ hidden, "bias": miss.sum(axis=0),
                 }
                 for k, g in gradient.items():
                     squares[k] += g * g
@@ -195,15 +205,11 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
         known, counts = shared.value, np.zeros(CLASSES**3, np.int32)
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
-                classes, ends = joined_classes(known, batch.column(0).slice(at, TEXTS_AT_ONCE).to_pylist())[1:]
-                codes, times = np.unique(contexts(classes, ends) * CLASSES + classes, return_counts=True)
-                counts[codes] += times.astype(np.int32)
-        codes = np.flatnonzero(counts)
-        if len(codes):
-            seen = counts[codes]
-            del counts
-            model = LogBilinear.start(known.unigram).fit(codes, seen.astype(float), known.unigram)
-            yield pa.RecordBatch.from_pydict({"weight": [float(seen.sum())], "values": [model.flat()]})
+                _, _, classes, ends = joined_classes(known, batch.column(0).slice(at, TEXTS_AT_ONCE).to_pylist())
+                np.add.at(counts, contexts(classes, ends) * CLASSES + classes, 1)
+        if weight := float(counts.sum(dtype=np.int64)):
+            model = LogBilinear.start(known.unigram).fit(counts.reshape(-1, CLASSES), known.unigram)
+            yield pa.RecordBatch.from_pydict({"weight": [weight], "values": [model.flat()]})
 
     fitted = texts.select("text").mapInArrow(run, "weight double, values array<double>")
     part = fitted.select("weight", array_to_vector("values").alias("v"), (F.spark_partition_id() % 64).alias("part"))
@@ -213,13 +219,14 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     return LogBilinear.from_flat(mean.v) if mean and len(mean.v) else LogBilinear.start(vocabulary.unigram)
 
 
-def joined_classes(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Head places and classes of all words of some texts, each followed by its end (place -2, class 0), and where the ends are."""
-    tokens = [words(t) for t in texts]
-    ends = np.cumsum([len(t) + 1 for t in tokens]) - 1
-    place, classes = vocabulary.classify(list(chain.from_iterable(tokens)))
-    at = ends - np.arange(len(ends))
-    return np.insert(place, at, -2), np.insert(classes, at, 0), ends
+def joined_classes(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """All words of some texts, each text followed by its end; head places (end: -2) and classes of them; where the ends are."""
+    split = [words(t) for t in texts]
+    ends = np.cumsum([len(t) + 1 for t in split]) - 1
+    tokens = list(chain.from_iterable((*t, b"") for t in split))
+    place, classes = vocabulary.classify(tokens)
+    place[ends], classes[ends] = -2, 0
+    return tokens, place, classes, ends
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -241,18 +248,15 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
 
     def run(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
         known, model = shared.value
+        table = model.table
         log_count, log_size = np.log10(known.counts + 1), known.log_size
         log_end = np.log10(known.class_total[0] + 1)
         for at in range(0, len(batch), TEXTS_AT_ONCE):
             row, keys, texts = (batch.column(i).slice(at, TEXTS_AT_ONCE).to_pylist() for i in range(3))
-            place, classes, ends = joined_classes(known, texts)
+            tokens, place, classes, ends = joined_classes(known, texts)
             starts = np.append(0, ends[:-1] + 1)
             add = lambda x, starts=starts: np.add.reduceat(x, starts)
-            context, which = np.unique(contexts(classes, ends), return_inverse=True)
-            predicted = np.zeros(len(classes))
-            for c in range(0, len(context), 4096):
-                here = np.flatnonzero((which >= c) & (which < c + 4096)) if len(context) > 4096 else slice(None)
-                predicted[here] = model.log_probabilities(context[c : c + 4096])[which[here] - c, classes[here]]
+            predicted = table[contexts(classes, ends), classes].astype(float)
             counted = np.where(place >= 0, log_count[place] if len(log_count) else 0.0, np.where(place == -2, log_end, 0.0))
             shares = classes > FREQUENT
             base, inside = add(counted), add(predicted + shares * (counted - log_size[classes]))
@@ -260,8 +264,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             # Words outside the head are looked up in the full counts; the sums of a text travel with its first one.
             rare = np.flatnonzero(place == -1)
             owner = np.searchsorted(ends, rare)
-            flat = [w for t in texts for w in (*words(t), b"")]
-            found = Counter(zip(owner.tolist(), map(flat.__getitem__, rare.tolist()), strict=True))
+            found = Counter(zip(owner.tolist(), map(tokens.__getitem__, rare.tolist()), strict=True))
             have = {t for t, _ in found}
             found.update({(t, b" %d" % r): 0 for t, r in enumerate(row) if t not in have})  # no word has a space
             owner, first = np.array([t for t, _ in found]), np.zeros(len(found), bool)
