@@ -23,7 +23,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendroll.llm.common import map_batches, read_table, text_bytes, written
@@ -33,6 +34,7 @@ THRESHOLD = 100
 REACH = 64
 GRAM = 8
 SLICE = 1 << 16
+NO_KEY = -(1 << 63)
 
 
 def mix(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
@@ -115,8 +117,8 @@ def rank_windows(texts: DataFrame) -> DataFrame:
     """``(rank, doc_id, lo)`` of every single window in the intervals ``at`` (arrays of ``lo`` and ``n``) of each text."""
 
     def run(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
-        for key, text, at in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            data, out = np.frombuffer(text, np.uint8), []
+        for key, packed, at in zip(*batch.columns, strict=True):
+            data, out, key, at = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8), [], key.as_py(), at.as_py()
             for lo, end in merged([(a["lo"], a["lo"] + a["n"]) for a in at]):
                 for start in range(lo, end, SLICE):
                     stop = min(end, start + SLICE)
@@ -144,38 +146,53 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def repeated_windows(texts: DataFrame, placed: DataFrame) -> DataFrame:
     """``(doc_id, lo, n)``: runs of windows that also start earlier.
 
-    ``texts`` has ``doc_id`` and ``text`` as bytes; ``placed`` is the same
-    table partitioned by ``doc_id``.
+    ``texts`` has ``doc_id`` and ``text`` as bytes; ``placed`` holds the same
+    texts, compressed as ``packed``, partitioned by ``doc_id``.
     """
-    ranked = rank_anchors(texts)
-    shared = ranked.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
-    left = written(ranked.join(shared, "core"), "repeated-anchors")
-    place = F.struct("doc_id", "lo")
-    first = left.groupBy("core", "whole").agg(F.min(place).alias("first"), F.first("n").alias("n"))
-    later = left.join(first.drop("n"), ["core", "whole"]).where(place != F.col("first")).select("doc_id", "lo", "n")
+    core, whole = Window.partitionBy("core"), Window.partitionBy("core", "whole").orderBy("doc_id", "lo")
+    # One exchange serves both windows.  What has no equal leaves here.
+    left = written(
+        rank_anchors(texts)
+        .withColumn("several", F.min("whole").over(core) < F.max("whole").over(core))
+        .withColumn("again", F.row_number().over(whole) > 1)
+        .where("again OR several").select("doc_id", "lo", "n", "again"),
+        "repeated-anchors",
+    )
+    later = left.where("again").select("doc_id", "lo", "n")
     # Where one core has several surroundings, single windows are compared; equal surroundings are there once.
-    several = first.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
-    unsettled = first.join(several, "core").select("first.doc_id", F.struct("first.lo", "n").alias("at"))
-    windows = rank_windows(placed.join(unsettled.groupBy("doc_id").agg(F.collect_list("at").alias("at")), "doc_id").select("doc_id", "text", "at"))
+    unsettled = left.where("NOT again").groupBy("doc_id").agg(F.collect_list(F.struct("lo", "n")).alias("at"))
+    windows = rank_windows(placed.join(unsettled, "doc_id").select("doc_id", "packed", "at"))
     order = Window.partitionBy("rank").orderBy("doc_id", "lo")
     again = windows.withColumn("nth", F.row_number().over(order)).where("nth > 1").select("doc_id", "lo", F.lit(1).alias("n"))
     return later.union(again)
 
 
+def compressed(text: Column) -> Column:
+    """Texts as they travel between tasks."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        press = zstandard.ZstdCompressor(3).compress
+        return pa.array([press(t.as_py()) for t in texts], pa.binary())
+
+    return compress(text)
+
+
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, text, rest, spans)`` of every row: its UTF-8 bytes, its other columns as one, and the spans that repeat earlier text.
+    """``(doc_id, packed, rest, spans)`` of every row: its compressed UTF-8 bytes, its other columns as one, and the spans that repeat earlier text.
 
     A span is ``[lo, end)`` in bytes.  Earlier means a smaller ``key``, or an
     earlier start in the same text; strings are judged on the input, not on
     what is left of it.  NULL text is empty; texts shorter than ``THRESHOLD``
     bytes have no spans; rows that are equal in key and text count as one
     document and get the same spans; an empty table gives no rows.  ``key``
-    must not stand for two different texts.
+    must not stand for two different texts; a NULL key counts as the smallest.
     """
+    ship_package(docs.sparkSession)
     rest = [F.col(c) for c in docs.columns if c not in (key, text)]
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_bytes(text).alias("text"), *([F.struct(*rest).alias("rest")] if rest else []))
-    placed = texts.repartition("doc_id")
-    found = repeated_windows(texts.select("doc_id", "text"), placed)
+    own = F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc_id")
+    placed = docs.select(own, compressed(text_bytes(text)).alias("packed"), *([F.struct(*rest).alias("rest")] if rest else [])).repartition("doc_id")
+    found = repeated_windows(docs.select(own, text_bytes(text).alias("text")), placed)
     span = F.struct("lo", (F.col("lo") + F.col("n") + THRESHOLD - 1).alias("end"))
     return placed.join(found.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "doc_id", "left")
 
@@ -207,7 +224,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for raw, found in zip(texts, spans, strict=True):
-            whole, found = raw.as_py(), found.as_py()
+            whole, found = zstandard.decompress(raw.as_py()), found.as_py()
             kept, runs = strip_repeats(whole, found)
             legible = strip_repeats(whole, found, characters=True)[0].decode() if runs else whole.decode()
             out.append((legible, len(whole), len(whole) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
@@ -216,9 +233,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pa.StructArray.from_arrays([pa.array([r[i] for r in out], kinds[i]) for i in range(5)], names)
 
     spans = repeated_spans(docs, key, text)
-    done = spans.withColumn("cut", cut("text", "spans"))
+    done = spans.withColumn("cut", cut("packed", "spans"))
     new = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
-    source = {key: F.col("doc_id"), text: F.col("cut.text")}
+    source = {key: F.nullif("doc_id", F.lit(NO_KEY)), text: F.col("cut.text")}
     old = [source.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns if c not in new]
     return done.select(*old, *[f"cut.{c}" for c in new])
 
