@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendroll.plans import feature_tables, profiles, row_features
 from lendroll.plans.row_features import APPLICATION_RATIOS, BILL_CHANGES, STATEMENT_FEATURES
+from lendroll.session import output_dir
 from lendroll.sources import load_applications, read_table
 from lendroll.sources.schemas import TABLE_SCHEMAS
 
@@ -82,12 +83,14 @@ def bureau_bridge(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def build_statement_features(spark: SparkSession, root: str) -> DataFrame:
-    """Card statements with sixteen payment-behaviour features and four bill changes."""
+def build_statement_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Card statements with sixteen payment-behaviour features and four bill changes, written to ``out`` in place of earlier output."""
     stm = read_table(spark, root, "card_statements")
     df = row_features.statement_features(stm, keep_changes=True)
     inputs = [c for c, _ in TABLE_SCHEMAS["card_statements"]]
-    return df.select(*inputs, *STATEMENT_FEATURES, *BILL_CHANGES)
+    out = out or output_dir(spark, "statement-features") + "/table"
+    df.select(*inputs, *STATEMENT_FEATURES, *BILL_CHANGES).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def previous_status_counts(spark: SparkSession, root: str) -> DataFrame:

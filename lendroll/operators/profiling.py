@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendroll.functions import q
-from lendroll.operators.quantiles import APPROX_ACCURACY, long_numeric
+from lendroll.operators.quantiles import column_quantiles, long_numeric
 
 NUMERIC_KINDS = ("double", "float", "integer", "long", "short", "byte")
 
@@ -65,18 +65,16 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, approx
     """Per numeric column: count, mean, sample deviation, min, quartiles, max, missing."""
     columns = list(columns) if columns is not None else numeric_columns(df)
     long = long_numeric(df, columns)
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    qs = F.percentile_approx("value", probs, APPROX_ACCURACY) if approx else F.percentile(F.col("value"), probs)
+    quartiles = column_quantiles(df, columns, [0.25, 0.5, 0.75], approx)
     stats = long.groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        qs.alias("_q"),
         F.max("value").alias("max"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    return stats.select(
+    return stats.join(quartiles.withColumnRenamed("q", "_q"), "column", "left").select(
         "column",
         F.col("count").cast("bigint").alias("count"),
         "mean",
@@ -140,13 +138,13 @@ def box_stats(df: DataFrame, column: str) -> DataFrame:
     """Exact quartiles, whiskers within 1.5 IQR and the outlier count of one column."""
     v = F.col(column).cast("double")
     vals = df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    qrow = vals.agg(F.count("v").alias("n"), F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).first()
-    if qrow["n"] == 0:
+    found = column_quantiles(df, [column], [0.25, 0.5, 0.75]).first()
+    if found is None:
         return df.sparkSession.createDataFrame(
             [(0, None, None, None, None, None, 0)],
             "n bigint, q1 double, median double, q3 double, lower_whisker double, upper_whisker double, n_outliers bigint",
         )
-    q1, med, q3 = qrow["q"]
+    q1, med, q3 = found["q"]
     iqr = q3 - q1
     lo_fence, hi_fence = q1 - 1.5 * iqr, q3 + 1.5 * iqr
     return vals.agg(

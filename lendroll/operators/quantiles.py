@@ -1,19 +1,16 @@
 """Exact and approximate per-column quantiles, in long form.
 
-Columns are unpivoted to ``(column, value)`` and grouped by column, so each
-column's quantiles are computed by its own reducer rather than all of them
-in one task.  ``percentile`` is exact with linear interpolation at position
-``(n - 1) p``; it keeps a value -> count map per column, so its memory grows
-with the number of *distinct* values of one column.  ``approx=True`` uses
-``percentile_approx`` (a mergeable sketch of bounded size) for very large
-tables.
+Columns are unpivoted to ``(column, value)``.  An exact quantile is found in
+two steps: a sketch of bounded size brackets it, then the values below the
+bracket are counted and only those inside are ranked, each distinct value
+once with its count.  No task holds a whole column, whatever its length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendroll.functions import q
@@ -33,13 +30,42 @@ def long_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def column_quantiles(
     df: DataFrame, columns: Sequence[str], probs: Sequence[float], approx: bool = False
 ) -> DataFrame:
-    """One row per column: ``column`` and ``q`` (array of the quantiles at ``probs``; NULL if no value)."""
+    """One row per column with a value: ``column`` and ``q``, the quantiles at ``probs``.
+
+    Exact quantiles interpolate linearly at position ``(n - 1) p``.
+    """
     long = long_numeric(df, columns).where(F.col("value").isNotNull())
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    agg = (
-        F.percentile_approx("value", arr, APPROX_ACCURACY) if approx else F.percentile(F.col("value"), arr)
-    ).alias("q")
-    return long.groupBy("column").agg(agg)
+    if approx:
+        arr = F.array(*[F.lit(float(p)) for p in probs])
+        return long.groupBy("column").agg(F.percentile_approx("value", arr, APPROX_ACCURACY).alias("q"))
+    margin = 2.0 / APPROX_ACCURACY
+    edges = [e for p in probs for e in (max(0.0, p - margin), min(1.0, p + margin))]
+    found = long.groupBy("column").agg(
+        F.count("value").alias("n"), F.min("value").alias("least"), F.max("value").alias("most"),
+        F.percentile_approx("value", F.array(*map(F.lit, edges)), APPROX_ACCURACY).alias("e"),
+    )
+    # The sketch is exact to a few ranks; up to that many rows, the bracket is the whole column.
+    few = F.col("n") <= 2 * APPROX_ACCURACY
+    # One bracket per column and quantile: bounded by the columns of the table.
+    brackets = F.explode(F.array(*[
+        F.struct(
+            F.lit(i).alias("i"), ((F.col("n") - 1) * F.lit(float(p))).alias("at"),
+            F.when(few | F.lit(edges[2 * i] == 0), F.col("least")).otherwise(F.col("e")[2 * i]).alias("lo"),
+            F.when(few | F.lit(edges[2 * i + 1] == 1), F.col("most")).otherwise(F.col("e")[2 * i + 1]).alias("hi"),
+        ) for i, p in enumerate(probs)
+    ]))
+    ranges = found.select("column", brackets.alias("b")).select("column", "b.*")
+    near = long.join(F.broadcast(ranges), "column").where("value <= hi")
+    # Everything below a bracket is one row of it, with the lowest order.
+    counts = near.groupBy("column", "i", "at", F.when(F.col("value") >= F.col("lo"), F.col("value")).alias("v")).agg(F.count("*").alias("n"))
+    upto = Window.partitionBy("column", "i").orderBy(F.col("v").asc_nulls_first())
+    ranked = counts.withColumn("end", F.sum("n").over(upto))
+    low, high = F.floor("at"), F.ceil("at")
+    picked = ranked.groupBy("column", "i", "at").agg(
+        F.min(F.when(F.col("end") > low, F.col("v"))).alias("a"), F.min(F.when(F.col("end") > high, F.col("v"))).alias("b")
+    )
+    value = F.when(low == high, F.col("a")).otherwise((high - F.col("at")) * F.col("a") + (F.col("at") - low) * F.col("b"))
+    return picked.groupBy("column").agg(F.array_sort(F.collect_list(F.struct("i", value.alias("v")))).alias("s")).select("column", F.col("s.v").alias("q"))
 
 
 def medians(df: DataFrame, columns: Sequence[str], approx: bool = False) -> dict[str, float | None]:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPLIT_BUCKETS = 1024
+#: A sample is cut by the leading bits of its draws.
+RANGE_BITS = 12
 
 
 def draw(key: str | Column, seed: int, purpose: str) -> Column:
@@ -30,13 +32,23 @@ def uniform(key: str | Column, seed: int, purpose: str) -> Column:
 def sample_n(df: DataFrame, n: int, seed: int = 42, key: str = "SK_ID_CURR", purpose: str = "sample") -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, none repeated, reproducible from ``seed``.
 
-    Rows with the ``n`` smallest draws win (ties by key).  Spark plans this
-    as a per-partition top-``n`` followed by one merge of at most
-    ``n x partitions`` rows; ``n`` is a parameter of the job, not a function
-    of the data.
+    Rows with the ``n`` smallest draws win (ties by key).  Rows are counted
+    by ranges of the draw; ranges that fit are kept whole, and only the one in
+    which the ``n``-th row falls is sorted.
     """
     h = "_draw"
-    return df.withColumn(h, draw(key, seed, purpose)).orderBy(F.col(h), F.col(key)).limit(int(n)).drop(h)
+    drawn = df.withColumn(h, draw(key, seed, purpose))
+    place = F.shiftright(h, 64 - RANGE_BITS)
+    left, last = int(n), None
+    for r in drawn.groupBy(place.alias("r")).count().orderBy("r").collect():
+        if r["count"] > left:
+            last = r["r"]
+            break
+        left -= r["count"]
+    if last is None:
+        return df
+    edge = drawn.where(place == last).orderBy(F.col(h), F.col(key)).limit(left)
+    return drawn.where(place < last).unionByName(edge).drop(h)
 
 
 def stratified_split(

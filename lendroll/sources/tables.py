@@ -123,13 +123,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     With no schema the types are inferred (ad-hoc files only).
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("positiveInf", "inf").option(
-        "negativeInf", "-inf"
-    )
+    reader = spark.read.options(header=True, escape='"', multiLine=True, positiveInf="inf", negativeInf="-inf")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header, NULL as an empty field, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)

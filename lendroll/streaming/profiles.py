@@ -26,12 +26,16 @@ from lendroll.sources.schemas import TABLE_SCHEMAS
 from lendroll.sources.tables import spark_schema
 
 
-def payment_stream(spark: SparkSession, folder: str) -> DataFrame:
+FILES_PER_BATCH = 1000
+
+
+def payment_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """New payment rows: Parquet files named ``installments_payments*.parquet``, or those in folders of such a name."""
     return (
         spark.readStream.schema(spark_schema(TABLE_SCHEMAS["installments_payments"]))
-        .option("pathGlobFilter", "installments_payments*.parquet")
-        .option("maxFilesPerTrigger", 16)
-        .parquet(folder)
+        .option("recursiveFileLookup", True)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{folder}/installments_payments*.parquet")
     )
 
 

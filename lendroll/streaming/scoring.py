@@ -16,13 +16,16 @@ from lendroll.sources.schemas import TABLE_SCHEMAS
 from lendroll.sources.tables import spark_schema
 
 
-def application_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """New rows of one application table: Parquet files named ``<table>*.parquet`` in ``folder``."""
+FILES_PER_BATCH = 1000
+
+
+def application_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """New rows of one application table: Parquet files named ``<table>*.parquet``, or those in folders of such a name."""
     return (
         spark.readStream.schema(spark_schema(TABLE_SCHEMAS[table]))
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", 16)
-        .parquet(folder)
+        .option("recursiveFileLookup", True)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{folder}/{table}*.parquet")
     )
 
 
