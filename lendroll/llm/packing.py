@@ -26,7 +26,7 @@ from lendroll.session import ship_package
 WINDOW = 1024
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHE_PIECES = 500_000
+CACHE_PIECES = 350_000
 
 #: How byte-level BPE cuts a text before it merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

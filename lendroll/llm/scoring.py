@@ -215,7 +215,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     part = fitted.select("weight", array_to_vector("values").alias("v"), (F.spark_partition_id() % 64).alias("part"))
     # Two steps, so no task adds up the models of all partitions.
     some = part.groupBy("part").agg(F.sum("weight").alias("weight"), Summarizer.mean(F.col("v"), F.col("weight")).alias("v"))
-    mean = some.groupBy(F.lit(0)).agg(Summarizer.mean(F.col("v"), F.col("weight")).alias("v")).select(vector_to_array("v").alias("v")).first()
+    mean = some.groupBy(F.lit("all")).agg(Summarizer.mean(F.col("v"), F.col("weight")).alias("v")).select(vector_to_array("v").alias("v")).first()
     return LogBilinear.from_flat(mean.v) if mean else LogBilinear.start(vocabulary.unigram)
 
 
