@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,21 +97,34 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def rank_anchors(texts: DataFrame) -> DataFrame:
-    """``(doc_id, lo, n, core, whole)``: the anchored intervals of every text, see :func:`anchors`."""
+    """``(doc_id, lo, n, core, whole, again)``: the anchored intervals of every text, see :func:`anchors`.
+
+    Of equal intervals in one batch only the earliest competes with other
+    batches.  The rest are marked ``again`` at once and get a core of their
+    own, so a string with very many copies is dealt out evenly.
+    """
 
     def run(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
+        if not len(batch):
+            return
+        batch = batch.take(pc.sort_indices(batch.column(0)))
+        parts = []
         for at in range(0, len(batch), 64):
-            part = batch.slice(at, 64)
-            raw = part.column(1).to_pylist()
+            raw = batch.column(1).slice(at, 64).to_pylist()
             ends = np.cumsum([len(t) for t in raw])
             lo, n, core, whole = anchors(np.frombuffer(b"".join(raw), np.uint8), ends)
             text = np.searchsorted(ends, lo, "right")
-            yield {
-                "doc_id": part.column(0).to_numpy()[text], "lo": lo - np.append(0, ends)[text], "n": n.astype(np.int32),
-                "core": core.view(np.int64), "whole": whole.view(np.int64),
-            }
+            parts.append((text + at, lo - np.append(0, ends)[text], n.astype(np.int32), core.view(np.uint64), whole.view(np.uint64)))
+        text, lo, n, core, whole = map(np.concatenate, zip(*parts, strict=True))
+        keys = batch.column(0).to_numpy()[text]
+        both = mix(core, whole)
+        order = np.argsort(both, kind="stable")
+        again = np.zeros(len(both), bool)
+        again[order[1:]] = both[order[1:]] == both[order[:-1]]
+        own = mix(keys.astype(np.int64).view(np.uint64), lo.astype(np.uint64))
+        yield {"doc_id": keys, "lo": lo, "n": n, "core": np.where(again, own, core).view(np.int64), "whole": whole.view(np.int64), "again": again}
 
-    return map_batches(texts, run, "doc_id long, lo long, n int, core long, whole long")
+    return map_batches(texts, run, "doc_id long, lo long, n int, core long, whole long, again boolean")
 
 
 def rank_windows(texts: DataFrame) -> DataFrame:
@@ -154,7 +168,7 @@ def repeated_windows(texts: DataFrame, placed: DataFrame) -> DataFrame:
     left = written(
         rank_anchors(texts)
         .withColumn("several", F.min("whole").over(core) < F.max("whole").over(core))
-        .withColumn("again", F.row_number().over(whole) > 1)
+        .withColumn("again", F.col("again") | (F.row_number().over(whole) > 1))
         .where("again OR several").select("doc_id", "lo", "n", "again"),
         "repeated-anchors",
     )
