@@ -153,8 +153,14 @@ class Vocabulary:
 
     @classmethod
     def build(cls, counts: DataFrame, texts: int) -> Vocabulary:
-        """From all word counts and the number of training texts; reads the ``HEAD_WORDS`` most frequent and one row a class."""
-        head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()
+        """From all word counts and the number of training texts; reads at most ``HEAD_WORDS`` of the most frequent and one row a class."""
+        level = F.floor(F.log2("n") * 16).cast("int")
+        lowest, room = 1 << 30, HEAD_WORDS
+        for found_level, size in counts.groupBy(level.alias("l")).count().orderBy(F.desc("l")).collect():
+            if size > room:
+                break
+            lowest, room = found_level, room - size
+        head = sorted(counts.where(level >= lowest).collect(), key=lambda r: (-r.n, bytes(r.word)))
         per = counts.groupBy(ending_class_column("word").alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()
         total, different = np.zeros(CLASSES), np.zeros(CLASSES)
         for r in per:
