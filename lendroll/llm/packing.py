@@ -13,6 +13,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,12 @@ class CachedTokenizer:
         return np.frombuffer(self.code(head) + b"".join(coded), "<i4")
 
 
+@lru_cache(maxsize=1)
+def cached_tokenizer(tokenizer_json: str) -> CachedTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, with the pieces it has met."""
+    return CachedTokenizer(tokenizer_json)
+
+
 def byte_letters() -> dict[str, int]:
     """The byte behind each letter of a byte-level vocabulary: printable ones stand for themselves, others follow from U+0100."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -95,7 +102,7 @@ def tokenize_documents(docs: DataFrame, tokenizer_json: str, key: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, part, at = CachedTokenizer(shared.value), TaskContext.get().partitionId(), 0
+        tokenizer, part, at = cached_tokenizer(shared.value), TaskContext.get().partitionId(), 0
         for whole in batches:
             for start in range(0, len(whole), 256):
                 batch = whole.slice(start, 256)
