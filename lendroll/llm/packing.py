@@ -8,12 +8,14 @@ knows which fixed windows it crosses and cuts itself there.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,9 @@ from pyspark.sql import functions as F
 from lendroll.llm.common import map_batches, read_table, written
 from lendroll.session import ship_package
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 WINDOW = 1024
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -49,18 +54,21 @@ class CachedTokenizer:
 
     def __init__(self, tokenizer_json: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.source, content = tokenizer_json, json.loads(tokenizer_json)
+        self.special = [t["content"] for t in content["added_tokens"]]
         letters = byte_letters()
-        ranks = {
-            bytes(map(letters.__getitem__, token)): i
-            for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token not in self.special
-        }
+        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if t not in self.special}
         self.ranked = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.cache: dict[str, bytes] = {}
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer itself, loaded when a text first needs it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.source)
+
     def code(self, piece: str) -> bytes:
         return array("i", self.ranked.encode_ordinary(piece)).tobytes()
 
