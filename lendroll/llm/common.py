@@ -52,6 +52,8 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dic
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[f.name], type=f.type) for f in arrow], schema=arrow
                 )
+            # Workers outlive their tasks; what they no longer use goes back to the machine.
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, target)
 

@@ -35,6 +35,9 @@ THRESHOLD = 100
 REACH = 64
 GRAM = 8
 SLICE = 1 << 16
+#: Bytes of text whose anchors are settled together, which bounds the memory of a task.
+BATCH_BYTES = 4 << 20
+TEXTS_AT_ONCE = 256
 NO_KEY = -(1 << 63)
 
 
@@ -99,8 +102,8 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 def rank_anchors(texts: DataFrame) -> DataFrame:
     """``(doc_id, lo, n, core, whole, again)``: the anchored intervals of every text, see :func:`anchors`.
 
-    Of equal intervals in one batch only the earliest competes with other
-    batches.  The rest are marked ``again`` at once and get a core of their
+    Of equal intervals in ``BATCH_BYTES`` of text only the earliest competes
+    with others.  The rest are marked ``again`` at once and get a core of their
     own, so a string with very many copies is dealt out evenly.
     """
 
@@ -108,6 +111,12 @@ def rank_anchors(texts: DataFrame) -> DataFrame:
         if not len(batch):
             return
         batch = batch.take(pc.sort_indices(batch.column(0)))
+        sizes = pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES)) + 1
+        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)], strict=True):
+            yield settle(batch.slice(start, stop - start))
+
+    def settle(batch: pa.RecordBatch) -> dict[str, object]:
         parts = []
         for at in range(0, len(batch), 64):
             raw = batch.column(1).slice(at, 64).to_pylist()
@@ -122,7 +131,7 @@ def rank_anchors(texts: DataFrame) -> DataFrame:
         again = np.zeros(len(both), bool)
         again[order[1:]] = both[order[1:]] == both[order[:-1]]
         own = mix(keys.astype(np.int64).view(np.uint64), lo.astype(np.uint64))
-        yield {"doc_id": keys, "lo": lo, "n": n, "core": np.where(again, own, core).view(np.int64), "whole": whole.view(np.int64), "again": again}
+        return {"doc_id": keys, "lo": lo, "n": n, "core": np.where(again, own, core).view(np.int64), "whole": whole.view(np.int64), "again": again}
 
     return map_batches(texts, run, "doc_id long, lo long, n int, core long, whole long, again boolean")
 
@@ -234,18 +243,23 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     ship_package(docs.sparkSession)
 
-    @F.arrow_udf(REPORT)
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    names = ("text", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string())
+
+    def report(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for raw, found in zip(texts, spans, strict=True):
             whole, found = zstandard.decompress(raw.as_py()), found.as_py()
             kept, runs = strip_repeats(whole, found)
             legible = strip_repeats(whole, found, characters=True)[0].decode() if runs else whole.decode()
             out.append((legible, len(whole), len(whole) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
-        names = ("text", "n_bytes", "n_removed", "n_spans", "kept_sha256")
-        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string())
         return pa.StructArray.from_arrays([pa.array([r[i] for r in out], kinds[i]) for i in range(5)], names)
 
+    @F.arrow_udf(REPORT)
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        starts = range(0, max(1, len(texts)), TEXTS_AT_ONCE)
+        return pa.concat_arrays([report(texts.slice(at, TEXTS_AT_ONCE), spans.slice(at, TEXTS_AT_ONCE)) for at in starts])
+
     spans = repeated_spans(docs, key, text)
     done = spans.withColumn("cut", cut("packed", "spans"))
     new = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
