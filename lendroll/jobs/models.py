@@ -15,17 +15,22 @@ from pyspark.sql import functions as F
 from lendroll.jobs.preparation import AMOUNT_COLUMNS, TEXT_COLUMNS
 from lendroll.operators import metrics, sampling
 from lendroll.operators.encoding import numeric_columns, string_columns
-from lendroll.operators.scoring import portfolio_summary, risk_band
 from lendroll.plans import training, trees
 from lendroll.plans.feature_tables import build_full_feature_table
-from lendroll.session import checkpoint, output_dir, ship_package
-from lendroll.sources import read_table, write_csv
+from lendroll.session import checkpoint, output_dir, ship_package, write_once
+from lendroll.sources import read_table
 
 _SAVED: dict[tuple, str] = {}
 
 
+def input_version(spark: SparkSession, root: str) -> tuple:
+    """Number, size and latest change of the table files under ``root``; what was built from older ones isn't reused."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root.rstrip('/')}/*.parquet")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime")).first())
+
+
 def _remember(spark: SparkSession, key: tuple, build) -> tuple[training.TrainedModel, str]:
-    k = (spark.sparkContext.applicationId, *key)
+    k = (spark.sparkContext.applicationId, *input_version(spark, key[0]), *key)
     if k in _SAVED:
         path = _SAVED[k]
         return training.TrainedModel.load(spark, path), path
@@ -126,15 +131,28 @@ def feature_importance(spark: SparkSession, root: str, top_n: int = 20) -> DataF
 # ------------------------------------------------------------------ full-feature base model
 
 
-def _full_table(spark: SparkSession, root: str) -> DataFrame:
-    return checkpoint(build_full_feature_table(spark, root))
+_TABLES: dict[tuple, DataFrame] = {}
+
+
+def full_table(spark: SparkSession, root: str) -> DataFrame:
+    """The full feature table, built once per application and read from Parquet by every job after that."""
+    k = (spark.sparkContext.applicationId, root, *input_version(spark, root))
+    if k not in _TABLES:
+        _TABLES[k] = write_once(build_full_feature_table(spark, root), "full-features")
+    return _TABLES[k]
+
+
+def _full_split(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled rows of the full feature table with ``is_test``; only keys and labels are ranked."""
+    table = full_table(spark, root).where(F.col("TARGET").isNotNull())
+    marks = split_rows(table.select("SK_ID_CURR", "TARGET"), "TARGET", "SK_ID_CURR").select("SK_ID_CURR", "is_test")
+    return table.join(marks, "SK_ID_CURR")
 
 
 def _base_model(spark: SparkSession, root: str, classifier: str = "logistic"):
     def build():
-        table = _full_table(spark, root)
-        split = split_rows(table.where(F.col("TARGET").isNotNull()), "TARGET", "SK_ID_CURR")
-        train = split.where(~F.col("is_test"))
+        table = full_table(spark, root)
+        train = _full_split(spark, root).where(~F.col("is_test"))
         numeric = numeric_columns(table, exclude=["SK_ID_CURR", "TARGET"], kinds=("double", "float", "integer", "long"))
         text = string_columns(table)
         return training.fit(train, classifier, numeric, text, "SK_ID_CURR", "TARGET")
@@ -145,9 +163,7 @@ def _base_model(spark: SparkSession, root: str, classifier: str = "logistic"):
 def train_base_model(spark: SparkSession, root: str, classifier: str = "logistic", out: str | None = None) -> DataFrame:
     """Default classifier on the full feature table; held-out applicants scored, metrics written."""
     model, path = _base_model(spark, root, classifier)
-    table = _full_table(spark, root)
-    split = split_rows(table.where(F.col("TARGET").isNotNull()), "TARGET", "SK_ID_CURR")
-    scored = model.score(split.where(F.col("is_test")), keep=["SK_ID_CURR", "TARGET"])
+    scored = model.score(_full_split(spark, root).where(F.col("is_test")), keep=["SK_ID_CURR", "TARGET"])
     scored = checkpoint(scored.select("SK_ID_CURR", "TARGET", "probability", "predicted"))
     out = out or f"{path}/evaluation"
     metrics.binary_metrics(scored, "TARGET", "probability").write.mode("overwrite").json(f"{out}/metrics")
@@ -159,37 +175,32 @@ def train_base_model(spark: SparkSession, root: str, classifier: str = "logistic
 def align_to_model(batch: DataFrame, model: training.TrainedModel) -> DataFrame:
     """Add the model's features that a batch lacks as 0 (its own fills cover gaps and unseen values)."""
     absent = [c for c in model.features if c not in batch.columns]
-    return batch.withColumns({c: F.lit(0.0) for c in absent}) if absent else batch
+    return batch.withColumns({c: F.lit("0" if c in model.prep.text else 0.0) for c in absent}) if absent else batch
 
 
-def batch_score(spark: SparkSession, root: str, kind: str = "boosted_trees") -> DataFrame:
-    """application_test scored by a saved single model: probability, margin, class."""
-    model, _ = _app_model(spark, root, kind)
+def batch_score(spark: SparkSession, root: str, kind: str = "boosted_trees", model_path: str | None = None) -> DataFrame:
+    """application_test scored by the model saved in ``model_path``, or by this application's ``kind``: probability, log-odds, class."""
+    model = training.TrainedModel.load(spark, model_path) if model_path else _app_model(spark, root, kind)[0]
     batch = align_to_model(read_table(spark, root, "application_test"), model)
     return model.score(batch, keep=["SK_ID_CURR"]).select("SK_ID_CURR", "probability", "margin", "predicted")
 
 
-def score_portfolio(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """application_test scored by the saved base model, banded, summarised and exported as CSV."""
-    model, path = _base_model(spark, root, "logistic")
-    batch = align_to_model(read_table(spark, root, "application_test"), model)
-    scored = model.score(batch, keep=["SK_ID_CURR"]).select(
-        "SK_ID_CURR", "probability", "predicted", risk_band(F.col("probability")).alias("risk_band")
-    )
-    scored = checkpoint(scored)
-    out = out or output_dir(spark, "portfolio")
-    portfolio_summary(scored).write.mode("overwrite").json(f"{out}/summary")
-    write_csv(scored, f"{out}/scored")
-    return scored
-
+def validate_holdout_models(
+    spark: SparkSession, root: str, names: tuple[str, ...] = ("base_logistic", "random_forest", "boosted_trees"),
+    paths: dict[str, str] | None = None,
+) -> DataFrame:
+    """AUC of each model on one common labelled holdout sample (20,000 rows, seed 42).
 
-def validate_holdout_models(spark: SparkSession, root: str, names: tuple[str, ...] = ("base_logistic", "random_forest", "boosted_trees")) -> DataFrame:
-    """AUC of each saved model on one common labelled holdout sample (20,000 rows, seed 42)."""
+    ``paths`` says where a named model was saved; the others are those of this application.
+    """
     sample = sampling.sample_n(read_table(spark, root, "application_train"), 20000, 42, "SK_ID_CURR")
     rows = checkpoint(sample.where(F.col("TARGET").isNotNull()))
     parts = []
     for name in names:
-        model = _base_model(spark, root)[0] if name == "base_logistic" else _app_model(spark, root, name)[0]
+        if name in (paths or {}):
+            model = training.TrainedModel.load(spark, paths[name])
+        else:
+            model = _base_model(spark, root)[0] if name == "base_logistic" else _app_model(spark, root, name)[0]
         scored = model.score(align_to_model(rows, model), keep=["SK_ID_CURR", "TARGET"])
         auc = metrics.roc_auc(scored, "TARGET", "probability")
         parts.append(auc.select(F.lit(name).alias("model"), (F.col("n_pos") + F.col("n_neg")).alias("n_rows"), "auc"))

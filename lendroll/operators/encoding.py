@@ -1,33 +1,31 @@
 """Category encoders, imputers and scalers with a fit/transform split.
 
-Fitting runs Spark aggregations and returns small state to the driver:
-one dictionary per text column (value -> code) and one number per numeric
-column (median, mean, deviation).  Applying the state is a single
-projection over the table -- a ``CASE``-free map lookup for the codes --
-so scoring a batch never depends on the other rows in it.
-
-Dictionaries whose size exceeds :data:`MAX_LITERAL_CODES` are applied with
-a join instead of a literal map.
+Text codes are a table ``(column, value, code)``, numbered and looked up by
+Spark however many values a column has; the join is a broadcast while that
+table is small.  Numeric columns need one number each (median, mean,
+deviation), which reaches the driver.  Applying fitted state to a batch never
+depends on the other rows in it.
 
 Orders:
 
 * *first-seen* -- codes in order of the smallest ordering key at which a
-  value appears (:func:`fit_first_seen`);
+  value appears (:func:`first_seen_codes`);
 * *sorted* -- codes in ascending Unicode code-point order (Spark compares
-  strings as UTF-8 bytes, which is the same order) (:func:`fit_sorted`).
+  strings as UTF-8 bytes, which is the same order) (:func:`sorted_codes`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendroll.functions import q, with_sql
 from lendroll.operators.quantiles import medians
+from lendroll.session import checkpoint, write_once
 
-MAX_LITERAL_CODES = 50000
+CODES = "column string, value string, code int"
 
 
 def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -44,7 +42,7 @@ def _long_strings(df: DataFrame, columns: Sequence[str], extra: Sequence[str] =
 
 
 def fit_sorted(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Distinct non-NULL values of each column, in ascending code-point order."""
+    """Distinct non-NULL values of each column, in ascending code-point order: the dictionaries a model keeps."""
     if not columns:
         return {}
     vals = _long_strings(df, columns).where(F.col("value").isNotNull()).distinct()
@@ -54,69 +52,77 @@ def fit_sorted(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     return out
 
 
-def fit_first_seen(df: DataFrame, columns: Sequence[str], order: str) -> dict[str, list[str]]:
-    """Distinct non-NULL values of each column, ordered by the smallest ``order`` key where each appears."""
-    if not columns:
-        return {}
-    first = (
-        _long_strings(df, columns, extra=[order])
-        .where(F.col("value").isNotNull())
-        .groupBy("column", "value")
-        .agg(F.min(order).alias("_first"))
+def _numbered(values: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``(column, value, code)``: each column's values numbered from 0 along ``order``.
+
+    Values are sorted in ranges and offset by the sizes of the ranges before,
+    so no task holds a whole column.
+    """
+    ranged = checkpoint(values.repartitionByRange("column", *order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranged.groupBy("column", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select(
+        "column", "_range", (F.sum("_n").over(Window.partitionBy("column").orderBy("_range")) - F.col("_n")).alias("_before")
     )
-    out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in first.orderBy("column", "_first", "value").collect():
-        out[r["column"]].append(r["value"])
-    return out
+    place = F.row_number().over(Window.partitionBy("column", "_range").orderBy(*order))
+    numbered = ranged.withColumn("_place", place).join(F.broadcast(before), ["column", "_range"])
+    return write_once(numbered.select("column", "value", (F.col("_before") + F.col("_place") - 1).cast("int").alias("code")), "codes")
+
+
+def sorted_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Code table of the non-NULL values of each column in code-point order."""
+    if not columns:
+        return df.sparkSession.createDataFrame([], CODES)
+    return _numbered(_long_strings(df, columns).where(F.col("value").isNotNull()).distinct(), ["value"])
+
+
+def first_seen_codes(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
+    """Code table of the non-NULL values of each column, by the smallest ``order`` key where each appears."""
+    if not columns:
+        return df.sparkSession.createDataFrame([], CODES)
+    seen = _long_strings(df, columns, extra=[order]).where(F.col("value").isNotNull())
+    return _numbered(seen.groupBy("column", "value").agg(F.min(order).alias("_first")), ["_first", "value"])
+
+
+def saved_codes(spark: SparkSession, dictionaries: dict[str, list[str]]) -> DataFrame:
+    """Code table of the dictionaries that a model keeps."""
+    return spark.createDataFrame([(c, v, i) for c, values in dictionaries.items() for i, v in enumerate(values)], CODES)
 
 
 def apply_codes(
     df: DataFrame,
-    dictionaries: dict[str, list[str]],
+    codes: DataFrame,
+    columns: Sequence[str],
     missing_code: int | None = None,
     unseen_code: int | None = None,
     cast: str = "int",
 ) -> DataFrame:
-    """Replace each text column by the 0-based position of its value in its dictionary.
+    """Replace each text column by the code of its value in the table ``codes``.
 
-    NULL becomes ``missing_code``; a value absent from the dictionary
-    becomes ``unseen_code``.
+    NULL becomes ``missing_code``; a value without a code becomes
+    ``unseen_code``.
     """
-    spark = df.sparkSession
     out = df
-    for column, values in dictionaries.items():
-        if len(values) <= MAX_LITERAL_CODES:
-            m = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))]) if values else None
-            looked = F.try_element_at(m, F.col(column)) if m is not None else F.lit(None)
-        else:
-            codes = spark.createDataFrame(list(enumerate(values)), f"_code int, `_v_{column}` string")
-            out = out.join(codes, F.col(column) == F.col(f"_v_{column}"), "left")
-            looked = F.col("_code")
-        expr = (
-            F.when(F.col(column).isNull(), F.lit(missing_code))
-            .otherwise(F.coalesce(looked, F.lit(unseen_code)))
-            .cast(cast)
-        )
-        out = out.withColumn(column, expr)
-        if len(values) > MAX_LITERAL_CODES:
-            out = out.drop("_code", f"_v_{column}")
+    for column in columns:
+        mine = codes.where(F.col("column") == column).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+        known = F.when(F.col(q(column)).isNull(), F.lit(missing_code)).otherwise(F.coalesce("_code", F.lit(unseen_code)))
+        out = out.join(mine, F.col(q(column)) == F.col("_value"), "left").withColumn(column, known.cast(cast)).drop("_value", "_code")
     return out
 
 
 def factorize(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """Codes in order of first appearance along ``order``; NULL is -1."""
-    return apply_codes(df, fit_first_seen(df, columns, order), missing_code=-1)
+    return apply_codes(df, first_seen_codes(df, columns, order), columns, missing_code=-1)
 
 
 def label_encode(df: DataFrame, columns: Sequence[str], token: str = "MISSING") -> DataFrame:
     """NULL becomes ``token``, then sorted codes (the token sorts among the real values)."""
     filled = impute_constant(df, columns, token)
-    return apply_codes(filled, fit_sorted(filled, columns))
+    return apply_codes(filled, sorted_codes(filled, columns), columns)
 
 
 def category_codes(df: DataFrame, columns: Sequence[str], missing_code: int | None = None) -> DataFrame:
     """Sorted codes of the non-NULL values; NULL becomes ``missing_code`` (NULL by default)."""
-    return apply_codes(df, fit_sorted(df, columns), missing_code=missing_code)
+    return apply_codes(df, sorted_codes(df, columns), columns, missing_code=missing_code)
 
 
 def impute_constant(df: DataFrame, columns: Sequence[str], token: str = "__missing__") -> DataFrame:
@@ -161,8 +167,7 @@ def standard_scale(df: DataFrame, columns: Sequence[str], scales: dict[str, tupl
 
 
 def one_hot_positions(
-    df: DataFrame, columns: Sequence[str], key: str, dictionaries: dict[str, list[str]] | None = None,
-    token: str = "__missing__",
+    df: DataFrame, columns: Sequence[str], key: str, codes: DataFrame | None = None, token: str = "__missing__",
 ) -> DataFrame:
     """Long form ``(key, column, category_index, n_categories)`` of a one-hot encoding.
 
@@ -170,9 +175,10 @@ def one_hot_positions(
     distinct values; an unseen value has a NULL index (all indicators 0).
     """
     filled = impute_constant(df.select(key, *columns), columns, token)
-    dictionaries = fit_sorted(filled, columns) if dictionaries is None else dictionaries
-    coded = apply_codes(filled, dictionaries)
-    stack = ", ".join(f"'{c}', {q(c)}, {len(dictionaries[c])}" for c in columns)
+    codes = sorted_codes(filled, columns) if codes is None else codes
+    sizes = {r["column"]: r["count"] for r in codes.groupBy("column").count().collect()}
+    coded = apply_codes(filled, codes, columns)
+    stack = ", ".join(f"'{c}', {q(c)}, {sizes.get(c, 0)}" for c in columns)
     return coded.selectExpr(
         q(key), f"stack({len(columns)}, {stack}) AS (column, category_index, n_categories)"
     ).selectExpr(q(key), "column", "CAST(category_index AS INT) AS category_index", "CAST(n_categories AS INT) AS n_categories")

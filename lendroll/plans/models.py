@@ -14,29 +14,17 @@ from lendroll.operators import encoding
 
 @dataclass
 class Alignment:
-    """Fitted alignment state: the ordered feature list, text dictionaries and fill values."""
+    """Fitted alignment state: the ordered feature list, the code table of its text columns, and fill values."""
 
     features: list[str]
-    dictionaries: dict[str, list[str]] = field(default_factory=dict)
+    codes: DataFrame
     fills: dict[str, float] = field(default_factory=dict)
     missing_code: int | None = None
 
-    def to_json(self) -> dict:
-        return {
-            "features": self.features,
-            "dictionaries": self.dictionaries,
-            "fills": self.fills,
-            "missing_code": self.missing_code,
-        }
 
-    @classmethod
-    def from_json(cls, d: dict) -> Alignment:
-        return cls(d["features"], d.get("dictionaries", {}), d.get("fills", {}), d.get("missing_code"))
-
-
-def _encoded(batch: DataFrame, features: Sequence[str], key: str, dictionaries: dict[str, list[str]], missing_code):
-    text = [c for c in encoding.string_columns(batch) if c in features and c in dictionaries]
-    coded = encoding.apply_codes(batch, {c: dictionaries[c] for c in text}, missing_code=missing_code)
+def _encoded(batch: DataFrame, features: Sequence[str], key: str, codes: DataFrame, missing_code: int | None) -> DataFrame:
+    text = [c for c in encoding.string_columns(batch) if c in features]
+    coded = encoding.apply_codes(batch, codes, text, missing_code=missing_code)
     cols = [F.col(q(key))]
     for f in features:
         if f in batch.columns:
@@ -47,13 +35,11 @@ def _encoded(batch: DataFrame, features: Sequence[str], key: str, dictionaries:
 
 
 def fit_alignment(batch: DataFrame, features: Sequence[str], key: str, missing_code: int | None = None) -> Alignment:
-    """Fit text dictionaries (sorted codes) and median fills on ``batch``."""
+    """Fit text codes (sorted) and median fills on ``batch``."""
     features = list(features)
-    text = [c for c in encoding.string_columns(batch) if c in features]
-    dictionaries = encoding.fit_sorted(batch, text)
-    shaped = _encoded(batch, features, key, dictionaries, missing_code)
-    fills = encoding.fit_medians(shaped, features)
-    return Alignment(features, dictionaries, fills, missing_code)
+    codes = encoding.sorted_codes(batch, [c for c in encoding.string_columns(batch) if c in features])
+    fills = encoding.fit_medians(_encoded(batch, features, key, codes, missing_code), features)
+    return Alignment(features, codes, fills, missing_code)
 
 
 def align_features(
@@ -66,11 +52,11 @@ def align_features(
     """Encode text, add absent features as 0, keep the list's columns in order as doubles,
     turn infinities and NaN into NULL, and fill NULL with the column median (0 if none).
 
-    Without ``state`` the dictionaries and medians are fitted on ``batch``;
-    with a saved state the result for each row is independent of the batch.
+    Without ``state`` the codes and medians are fitted on ``batch``; with a
+    saved state the result for each row is independent of the batch.
     """
     state = state or fit_alignment(batch, features, key, missing_code)
-    shaped = _encoded(batch, state.features, key, state.dictionaries, state.missing_code)
+    shaped = _encoded(batch, state.features, key, state.codes, state.missing_code)
     return shaped.select(
         F.col(q(key)),
         *[F.coalesce(F.col(q(f)), F.lit(float(state.fills.get(f, 0.0)))).alias(f) for f in state.features],

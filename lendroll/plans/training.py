@@ -176,7 +176,8 @@ class TrainedModel:
         out = self.model.transform(x)
         prob = vector_to_array("probability")[1]
         raw = vector_to_array("rawPrediction")
-        margin = raw[1] if self.kind == "logistic" else (raw[1] if self.kind == "boosted_trees" else F.lit(None))
+        # Log-odds; MLlib's boosted trees give half of them, and a forest has none.
+        margin = {"logistic": raw[1], "boosted_trees": 2 * raw[1]}.get(self.kind, F.lit(None))
         return out.select(
             *[F.col(q(k)) for k in keep],
             prob.alias("probability"),

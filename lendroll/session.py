@@ -66,6 +66,17 @@ def checkpoint(df, eager: bool = True):
     return df.checkpoint(eager=eager)
 
 
+def write_once(df, name: str):
+    """The frame written as Parquet into a fresh output folder and read back.
+
+    Unlike a checkpoint, the table can skip columns, and Spark knows its size
+    when it chooses a join.
+    """
+    path = output_dir(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
