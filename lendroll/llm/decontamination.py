@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendroll.llm.common import read_table, text_bytes, words
+from lendroll.llm.common import read_table, text_bytes
 from lendroll.session import ship_package
 
 K1, B = 1.2, 0.75
@@ -32,6 +32,12 @@ SHINGLE = 5
 OVERLAP = 0.8
 PART_ITEMS = 5_000
 SENTENCE = re.compile(rb"(?<=[.?!])\s+")
+WORD = re.compile(r"[^\W_]+")
+
+
+def words(text: bytes | None) -> list[bytes]:
+    """Case-folded runs of letters and digits: punctuation glued to a word does not change it."""
+    return " ".join(WORD.findall(text.decode(errors="replace"))).casefold().encode().split() if text else []
 
 
 def shingles(tokens: list[bytes], n: int = SHINGLE) -> set[bytes]:
@@ -40,10 +46,9 @@ def shingles(tokens: list[bytes], n: int = SHINGLE) -> set[bytes]:
 
 
 def question_and_answer(text: bytes) -> tuple[list[bytes], list[bytes]]:
-    """Words of an item before its last sentence, and of that sentence; a single sentence is both."""
-    parts = SENTENCE.split(text.strip())
-    answer = words(parts[-1])
-    return words(b" ".join(parts[:-1])) or answer, answer
+    """Words of an item before its last sentence that has any, and of that sentence; a single sentence is both."""
+    *question, answer = filter(None, map(words, SENTENCE.split(text)))
+    return list(chain.from_iterable(question)) or answer, answer
 
 
 class ItemIndex:
@@ -143,9 +148,10 @@ def benchmark_matches(items: DataFrame, text: str | Column = "text", item_key: s
     """Array of the test items found in a text, each with its score and overlaps; empty for NULL and wordless texts.
 
     ``score`` is the BM25 score of the best passage relative to the item's
-    own text.  Items without words match nothing; repeated items are all
-    reported.  The items are indexed in parts of ``PART_ITEMS``, each sent to
-    the tasks by itself, so a broadcast is bounded however large the benchmark.
+    own text.  Case and punctuation do not count.  Items without letters and
+    digits match nothing; repeated items are all reported.  The items are
+    indexed in parts of ``PART_ITEMS``, each sent to the tasks by itself, so a
+    broadcast is bounded however large the benchmark.
     """
     session = items.sparkSession
     ship_package(session)

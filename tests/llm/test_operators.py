@@ -200,6 +200,14 @@ def test_benchmark_leaks(spark, none):
     assert decontamination.find_contamination(docs, tests.limit(0)).count() == 0
 
 
+def test_benchmark_items_glued_to_other_text_are_found():
+    item = "Wie heißt der Ort am Fluss? Über dem Tal."
+    index = decontamination.ItemIndex([(1, item.encode()), (2, b"What else is asked here? Nothing at all."), (3, b"?! ...")])
+    around = ["{}", "Vorher {} nachher", "Vorher.{}%%% nachher", "***{}Und weiter", "({})", "_{}_"]
+    texts = [a.format(t).encode() for a in around for t in (item, item.upper(), item.replace(" am ", "  am\n"))]
+    assert {(t, i) for t, i, *_ in index.matches([*texts, item.split("?")[0].encode(), b"?! ..."])} == {(t, 1) for t in range(len(texts))}
+
+
 def test_neighbours_reach_the_recall_and_break_ties(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(3000, 16)).astype(np.float32)
