@@ -104,13 +104,15 @@ def rank_anchors(texts: DataFrame) -> DataFrame:
 
     Of equal intervals in ``BATCH_BYTES`` of text only the earliest competes
     with others.  The rest are marked ``again`` at once and get a core of their
-    own, so a string with very many copies is dealt out evenly.
+    own, so a string with very many copies is dealt out evenly.  A repeated
+    row is the same text at the same place, not a copy of it.
     """
 
     def run(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
         if not len(batch):
             return
         batch = batch.take(pc.sort_indices(batch.column(0)))
+        batch = batch.filter(pa.array(np.append(True, np.diff(batch.column(0).to_numpy()) != 0)))
         sizes = pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES)) + 1
         for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)], strict=True):
@@ -140,7 +142,11 @@ def rank_windows(texts: DataFrame) -> DataFrame:
     """``(rank, doc_id, lo)`` of every single window in the intervals ``at`` (arrays of ``lo`` and ``n``) of each text."""
 
     def run(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
+        last = None
         for key, packed, at in zip(*batch.columns, strict=True):
+            if key == last:  # a repeated row
+                continue
+            last = key
             data, out, key, at = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8), [], key.as_py(), at.as_py()
             for lo, end in merged([(a["lo"], a["lo"] + a["n"]) for a in at]):
                 for start in range(lo, end, SLICE):
@@ -172,12 +178,13 @@ def repeated_windows(texts: DataFrame, placed: DataFrame) -> DataFrame:
     ``texts`` has ``doc_id`` and ``text`` as bytes; ``placed`` holds the same
     texts, compressed as ``packed``, partitioned by ``doc_id``.
     """
+    # Repeated rows tie in these orders, so none of them is later than another.
     core, whole = Window.partitionBy("core"), Window.partitionBy("core", "whole").orderBy("doc_id", "lo")
     # One exchange serves both windows.  What has no equal leaves here.
     left = written(
         rank_anchors(texts)
         .withColumn("several", F.min("whole").over(core) < F.max("whole").over(core))
-        .withColumn("again", F.col("again") | (F.row_number().over(whole) > 1))
+        .withColumn("again", F.col("again") | (F.rank().over(whole) > 1))
         .where("again OR several").select("doc_id", "lo", "n", "again"),
         "repeated-anchors",
     )
@@ -186,7 +193,7 @@ def repeated_windows(texts: DataFrame, placed: DataFrame) -> DataFrame:
     unsettled = left.where("NOT again").groupBy("doc_id").agg(F.collect_list(F.struct("lo", "n")).alias("at"))
     windows = rank_windows(placed.join(unsettled, "doc_id").select("doc_id", "packed", "at"))
     order = Window.partitionBy("rank").orderBy("doc_id", "lo")
-    again = windows.withColumn("nth", F.row_number().over(order)).where("nth > 1").select("doc_id", "lo", F.lit(1).alias("n"))
+    again = windows.withColumn("nth", F.rank().over(order)).where("nth > 1").select("doc_id", "lo", F.lit(1).alias("n"))
     return later.union(again)
 
 

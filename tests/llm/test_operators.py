@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lendroll.llm import components, decontamination, html_text, neighbours, packing, quality, scoring, sharding, simhash, suffix_dedup, url_filter
 from tests.support import assert_frames_match, sf, spark_pdf
 
@@ -59,6 +60,21 @@ def test_repeated_passages_equal_brute_force(docs, none, texts):
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_repeated_rows_are_one_document(spark, docs, texts, parts):
+    once = {r.doc_id: (r.text, r.n_removed) for r in suffix_dedup.remove_repeats(docs).collect()}
+    twice = suffix_dedup.remove_repeats(docs.union(docs).repartition(parts)).collect()
+    assert len(twice) == 2 * len(texts) and all((r.text, r.n_removed) == once[r.doc_id] for r in twice)
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark, texts):
+    rows = [(1, texts[0][1] * 3), (1, texts[0][1] * 3), (2, texts[1][1] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+    assert sorted(r.doc_id for r in corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()) == [1, 2]
+
+
 def test_removed_runs_keep_whole_characters():
     text = "aébc".encode()
     assert suffix_dedup.strip_repeats(text, [{"lo": 0, "end": 2}], characters=True)[0].decode() == "ébc"
