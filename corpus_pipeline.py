@@ -22,9 +22,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, once if its row is repeated."""
+    """The document with the smallest id of every near-duplicate group, once if its row is repeated.
+
+    Documents without an id name no group: they all stay, equal texts once.
+    """
     kept = simhash.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.union(docs.where("doc_id IS NULL").dropDuplicates(["text"]).select(*named.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -38,7 +38,8 @@ SLICE = 1 << 16
 #: Bytes of text whose anchors are settled together, which bounds the memory of a task.
 BATCH_BYTES = 4 << 20
 TEXTS_AT_ONCE = 256
-NO_KEY = -(1 << 63)
+#: Names a text: its key, or a fingerprint of the text where the key is NULL.
+NAME = ["doc_id", "keyed"]
 
 
 def mix(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
@@ -100,7 +101,7 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def rank_anchors(texts: DataFrame) -> DataFrame:
-    """``(doc_id, lo, n, core, whole, again)``: the anchored intervals of every text, see :func:`anchors`.
+    """``(doc_id, keyed, lo, n, core, whole, again)``: the anchored intervals of every text, see :func:`anchors`.
 
     Of equal intervals in ``BATCH_BYTES`` of text only the earliest competes
     with others.  The rest are marked ``again`` at once and get a core of their
@@ -111,9 +112,10 @@ def rank_anchors(texts: DataFrame) -> DataFrame:
     def run(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
         if not len(batch):
             return
-        batch = batch.take(pc.sort_indices(batch.column(0)))
-        batch = batch.filter(pa.array(np.append(True, np.diff(batch.column(0).to_numpy()) != 0)))
-        sizes = pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)
+        batch = batch.take(pc.sort_indices(batch, [("keyed", "ascending"), ("doc_id", "ascending")]))
+        key, keyed = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+        batch = batch.filter(pa.array(np.append(True, (key[1:] != key[:-1]) | (keyed[1:] != keyed[:-1]))))
+        sizes = pc.binary_length(batch.column(2)).to_numpy().astype(np.int64)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES)) + 1
         for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)], strict=True):
             yield settle(batch.slice(start, stop - start))
@@ -121,44 +123,45 @@ def rank_anchors(texts: DataFrame) -> DataFrame:
     def settle(batch: pa.RecordBatch) -> dict[str, object]:
         parts = []
         for at in range(0, len(batch), 64):
-            raw = batch.column(1).slice(at, 64).to_pylist()
+            raw = batch.column(2).slice(at, 64).to_pylist()
             ends = np.cumsum([len(t) for t in raw])
             lo, n, core, whole = anchors(np.frombuffer(b"".join(raw), np.uint8), ends)
             text = np.searchsorted(ends, lo, "right")
             parts.append((text + at, lo - np.append(0, ends)[text], n.astype(np.int32), core.view(np.uint64), whole.view(np.uint64)))
         text, lo, n, core, whole = map(np.concatenate, zip(*parts, strict=True))
-        keys = batch.column(0).to_numpy()[text]
+        keys, keyed = batch.column(0).to_numpy()[text], batch.column(1).to_numpy(zero_copy_only=False)[text]
         both = mix(core, whole)
         order = np.argsort(both, kind="stable")
         again = np.zeros(len(both), bool)
         again[order[1:]] = both[order[1:]] == both[order[:-1]]
         own = mix(keys.astype(np.int64).view(np.uint64), lo.astype(np.uint64))
-        return {"doc_id": keys, "lo": lo, "n": n, "core": np.where(again, own, core).view(np.int64), "whole": whole.view(np.int64), "again": again}
+        return {"doc_id": keys, "keyed": keyed, "lo": lo, "n": n, "core": np.where(again, own, core).view(np.int64), "whole": whole.view(np.int64), "again": again}
 
-    return map_batches(texts, run, "doc_id long, lo long, n int, core long, whole long, again boolean")
+    return map_batches(texts, run, "doc_id long, keyed boolean, lo long, n int, core long, whole long, again boolean")
 
 
 def rank_windows(texts: DataFrame) -> DataFrame:
-    """``(rank, doc_id, lo)`` of every single window in the intervals ``at`` (arrays of ``lo`` and ``n``) of each text."""
+    """``(rank, doc_id, keyed, lo)`` of every single window in the intervals ``at`` (arrays of ``lo`` and ``n``) of each text."""
 
     def run(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
         last = None
-        for key, packed, at in zip(*batch.columns, strict=True):
-            if key == last:  # a repeated row
+        for key, keyed, packed, at in zip(*batch.columns, strict=True):
+            if (key, keyed) == last:  # a repeated row
                 continue
-            last = key
-            data, out, key, at = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8), [], key.as_py(), at.as_py()
+            last = key, keyed
+            data, out, at = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8), [], at.as_py()
             for lo, end in merged([(a["lo"], a["lo"] + a["n"]) for a in at]):
                 for start in range(lo, end, SLICE):
                     stop = min(end, start + SLICE)
                     out.append((start, window_ranks(data[start : stop + THRESHOLD - 1])[THRESHOLD]))
             yield {
                 "rank": np.concatenate([r for _, r in out]).view(np.int64),
-                "doc_id": np.full(sum(len(r) for _, r in out), key),
+                "doc_id": np.full(sum(len(r) for _, r in out), key.as_py()),
+                "keyed": np.full(sum(len(r) for _, r in out), keyed.as_py()),
                 "lo": np.concatenate([np.arange(a, a + len(r)) for a, r in out]),
             }
 
-    return map_batches(texts, run, "rank long, doc_id long, lo long")
+    return map_batches(texts, run, "rank long, doc_id long, keyed boolean, lo long")
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -173,27 +176,27 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def repeated_windows(texts: DataFrame, placed: DataFrame) -> DataFrame:
-    """``(doc_id, lo, n)``: runs of windows that also start earlier.
+    """``(doc_id, keyed, lo, n)``: runs of windows that also start earlier.
 
-    ``texts`` has ``doc_id`` and ``text`` as bytes; ``placed`` holds the same
-    texts, compressed as ``packed``, partitioned by ``doc_id``.
+    ``texts`` has the columns of ``NAME`` and ``text`` as bytes; ``placed`` holds the same
+    texts, compressed as ``packed``, partitioned by ``NAME``.
     """
     # Repeated rows tie in these orders, so none of them is later than another.
-    core, whole = Window.partitionBy("core"), Window.partitionBy("core", "whole").orderBy("doc_id", "lo")
+    core, whole = Window.partitionBy("core"), Window.partitionBy("core", "whole").orderBy("keyed", "doc_id", "lo")
     # One exchange serves both windows.  What has no equal leaves here.
     left = written(
         rank_anchors(texts)
         .withColumn("several", F.min("whole").over(core) < F.max("whole").over(core))
         .withColumn("again", F.col("again") | (F.rank().over(whole) > 1))
-        .where("again OR several").select("doc_id", "lo", "n", "again"),
+        .where("again OR several").select(*NAME, "lo", "n", "again"),
         "repeated-anchors",
     )
-    later = left.where("again").select("doc_id", "lo", "n")
+    later = left.where("again").select(*NAME, "lo", "n")
     # Where one core has several surroundings, single windows are compared; equal surroundings are there once.
-    unsettled = left.where("NOT again").groupBy("doc_id").agg(F.collect_list(F.struct("lo", "n")).alias("at"))
-    windows = rank_windows(placed.join(unsettled, "doc_id").select("doc_id", "packed", "at"))
-    order = Window.partitionBy("rank").orderBy("doc_id", "lo")
-    again = windows.withColumn("nth", F.rank().over(order)).where("nth > 1").select("doc_id", "lo", F.lit(1).alias("n"))
+    unsettled = left.where("NOT again").groupBy(*NAME).agg(F.collect_list(F.struct("lo", "n")).alias("at"))
+    windows = rank_windows(placed.join(unsettled, NAME).select(*NAME, "packed", "at"))
+    order = Window.partitionBy("rank").orderBy("keyed", "doc_id", "lo")
+    again = windows.withColumn("nth", F.rank().over(order)).where("nth > 1").select(*NAME, "lo", F.lit(1).alias("n"))
     return later.union(again)
 
 
@@ -209,22 +212,24 @@ def compressed(text: Column) -> Column:
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, packed, rest, spans)`` of every row: its compressed UTF-8 bytes, its other columns as one, and the spans that repeat earlier text.
+    """``(doc_id, keyed, packed, rest, spans)`` of every row: its name, its compressed UTF-8 bytes, its other columns as one, and the spans that repeat earlier text.
 
     A span is ``[lo, end)`` in bytes.  Earlier means a smaller ``key``, or an
     earlier start in the same text; strings are judged on the input, not on
     what is left of it.  NULL text is empty; texts shorter than ``THRESHOLD``
     bytes have no spans; rows that are equal in key and text count as one
     document and get the same spans; an empty table gives no rows.  ``key``
-    must not stand for two different texts; a NULL key counts as the smallest.
+    must not stand for two different texts; rows with a NULL key come first, in a
+    fixed order, and each different text among them is a document of its own.
     """
     ship_package(docs.sparkSession)
     rest = [F.col(c) for c in docs.columns if c not in (key, text)]
-    own = F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc_id")
-    placed = docs.select(own, compressed(text_bytes(text)).alias("packed"), *([F.struct(*rest).alias("rest")] if rest else [])).repartition("doc_id")
-    found = repeated_windows(docs.select(own, text_bytes(text).alias("text")), placed)
+    known = F.col(key).cast("long")
+    own = [F.coalesce(known, F.xxhash64(text_bytes(text))).alias("doc_id"), known.isNotNull().alias("keyed")]
+    placed = docs.select(*own, compressed(text_bytes(text)).alias("packed"), *([F.struct(*rest).alias("rest")] if rest else [])).repartition(*NAME)
+    found = repeated_windows(docs.select(*own, text_bytes(text).alias("text")), placed)
     span = F.struct("lo", (F.col("lo") + F.col("n") + THRESHOLD - 1).alias("end"))
-    return placed.join(found.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "doc_id", "left")
+    return placed.join(found.groupBy(*NAME).agg(F.collect_list(span).alias("spans")), NAME, "left")
 
 
 def strip_repeats(text: bytes, spans: list[dict[str, int]] | None, characters: bool = False) -> tuple[bytes, list[tuple[int, int]]]:
@@ -270,7 +275,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spans = repeated_spans(docs, key, text)
     done = spans.withColumn("cut", cut("packed", "spans"))
     new = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
-    source = {key: F.nullif("doc_id", F.lit(NO_KEY)), text: F.col("cut.text")}
+    source = {key: F.when(F.col("keyed"), F.col("doc_id")), text: F.col("cut.text")}
     old = [source.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns if c not in new]
     return done.select(*old, *[f"cut.{c}" for c in new])
 

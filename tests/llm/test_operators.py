@@ -75,6 +75,17 @@ def test_pipeline_keeps_one_of_repeated_rows(spark, texts):
     assert sorted(r.doc_id for r in corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()) == [1, 2]
 
 
+def test_pipeline_keeps_documents_without_an_id(spark, texts):
+    shared = texts[2][1] * 3
+    rows = [(None, texts[0][1] * 3), (None, texts[0][1] * 3), (None, texts[1][1] * 3), (None, shared), (4, texts[3][1] * 3 + shared)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in kept.collect()} == set(rows) and kept.count() == 4
+    cut = {(r.doc_id, r.text) for r in suffix_dedup.remove_repeats(kept).collect()}
+    lone = suffix_dedup.remove_repeats(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows[1:])], "doc_id long, text string"))
+    assert cut == {(4 if r.doc_id == 3 else None, r.text) for r in lone.collect()}
+
+
 def test_removed_runs_keep_whole_characters():
     text = "aébc".encode()
     assert suffix_dedup.strip_repeats(text, [{"lo": 0, "end": 2}], characters=True)[0].decode() == "ébc"
