@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -236,8 +237,8 @@ def strip_repeats(text: bytes, spans: list[dict[str, int]] | None, characters: b
     """What is left of a text, and its removed runs; with ``characters``, runs are cut back to whole characters."""
     runs = merged([(s["lo"], s["end"]) for s in spans or ()])
     if characters:
-        back = lambda i: next(j for j in range(i, -1, -1) if j in (0, len(text)) or text[j] & 0xC0 != 0x80)
-        runs = [(back(a), back(b)) for a, b in runs]
+        whole = lambda i, step: next(j for j in count(i, step) if j in (0, len(text)) or text[j] & 0xC0 != 0x80)
+        runs = [(a, b) for a, b in ((whole(a, 1), whole(b, -1)) for a, b in runs) if a < b]
     edges = [0, *(x for run in runs for x in run), len(text)]
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), runs
 

@@ -89,6 +89,8 @@ def test_pipeline_keeps_documents_without_an_id(spark, texts):
 def test_removed_runs_keep_whole_characters():
     text = "aébc".encode()
     assert suffix_dedup.strip_repeats(text, [{"lo": 0, "end": 2}], characters=True)[0].decode() == "ébc"
+    assert suffix_dedup.strip_repeats(text, [{"lo": 2, "end": 5}], characters=True)[0].decode() == "aé"
+    assert suffix_dedup.strip_repeats("a€b".encode(), [{"lo": 2, "end": 3}], characters=True)[0].decode() == "a€b"
     assert suffix_dedup.strip_repeats(text, [{"lo": 2, "end": 9}])[0] == text[:2]
 
 
