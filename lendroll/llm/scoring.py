@@ -1,13 +1,18 @@
 """Text scoring with a log-bilinear model trained by noise-contrastive estimation.
 
-Words fall into classes: the most frequent ones are their own class, all
-others share classes by their last letters, so unseen words have one too.
-The network predicts the next class from the two before it; within a class,
-words follow their smoothed counts over the whole training corpus.  Both
-parts are normalised, so a text's score is a true log-probability.
-
-Every partition trains on all of its text, from the same start, and the
-parameters are averaged by the number of words seen.
+Every word that occurs ``LEAST`` times has a vector as context and one as
+target, so the vocabulary grows with the corpus.  Rarer words share units by
+their last letters, so unseen words have one too; within such a unit, words
+follow their smoothed counts.  The network predicts the next unit from the
+two before it.
+
+To be normalised over a large vocabulary, units lie in groups: the network
+gives the probability of the group and that of the unit within it, so a
+text's score is a true log-probability.
+
+Every task trains on all of its text.  After each round, on another part
+of the texts, the models of all tasks are averaged by how often they saw
+each unit.
 """
 
 from __future__ import annotations
@@ -15,39 +20,44 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
-from functools import cached_property
+from copy import deepcopy
+from dataclasses import dataclass
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendroll.llm.common import map_batches, read_table, remainder, text_bytes, words, written
 from lendroll.session import ship_package
 
-FREQUENT = 127
+LEAST = 50
 ENDINGS = 128
-#: Class 0 is the end of a text; then the frequent words; then the endings.
-CLASSES = 1 + FREQUENT + ENDINGS
 WIDTH = 32
-NOISE = 128
+NOISE = 64
+ROUNDS = 2
+MERGED = 4
+BATCH = 512
+RATE = 0.1
+GROUPS = 64
+TOKENS_AT_ONCE = 1 << 16
+#: Scores held at once, and numbers of a model that travel in one row.
+CELLS = 1 << 17
+PIECE = 1 << 16
 HEAD_WORDS = 100_000
 COUNTER_WORDS = 500_000
 TEXTS_AT_ONCE = 256
 FOLDS, HELD_OUT = 7, 2
 
 
-def ending_class(word: bytes) -> int:
-    return 1 + FREQUENT + zlib.crc32(word[-2:]) % ENDINGS
+def ending(word: bytes) -> int:
+    return zlib.crc32(word[-2:]) % ENDINGS
 
 
-def ending_class_column(word: str) -> Column:
-    """:func:`ending_class` as an expression."""
-    return (F.crc32(F.expr(f"substring({word}, -2, 2)")) % ENDINGS + 1 + FREQUENT).cast("int")
+def ending_column(word: str) -> Column:
+    """:func:`ending` as an expression."""
+    return (F.crc32(F.expr(f"substring({word}, -2, 2)")) % ENDINGS).cast("int")
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -67,93 +77,137 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class LogBilinear:
-    """Class vectors, one matrix for each of the two context positions, target vectors and biases."""
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    """The logistic function, in place."""
+    np.negative(x, out=x)
+    np.minimum(x, 60, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
-    classes: np.ndarray
-    near: np.ndarray
-    far: np.ndarray
-    targets: np.ndarray
-    bias: np.ndarray
 
-    @classmethod
-    def start(cls, unigram: np.ndarray, seed: int = 3) -> LogBilinear:
-        rng, shape = np.random.default_rng(seed), (CLASSES, WIDTH)
-        eye = np.eye(WIDTH)
-        return cls(rng.normal(0, 0.3, shape), eye * 0.7, eye * 0.7, rng.normal(0, 0.3, shape), np.log(unigram))
+def log_sums(scores: np.ndarray) -> np.ndarray:
+    """Logarithm of the summed exponentials of each row; overwrites the scores."""
+    top = scores.max(axis=1)
+    scores -= top[:, None]
+    return top + np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
+
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([getattr(self, f.name).ravel() for f in fields(self)])
+class LogBilinear:
+    """Context vectors, a matrix for each of the two context positions, and target vectors of units and of groups.
 
-    @cached_property
-    def table(self) -> np.ndarray:
-        return self.log_probabilities()
+    The last column of the targets is their bias.  Group ``g`` holds the units
+    from ``starts[g]`` to ``starts[g + 1]``; frequent units lie in small groups.
+    """
 
-    @classmethod
-    def from_flat(cls, flat: np.ndarray) -> LogBilinear:
-        shapes = [(CLASSES, WIDTH), (WIDTH, WIDTH), (WIDTH, WIDTH), (CLASSES, WIDTH), (CLASSES,)]
-        cuts = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
-        return cls(*(part.reshape(s) for part, s in zip(np.split(np.asarray(flat), cuts), shapes, strict=True)))
-
-    def hidden(self, contexts: np.ndarray) -> np.ndarray:
-        return (self.classes @ self.far)[contexts // CLASSES] + (self.classes @ self.near)[contexts % CLASSES]
-
-    def log_probabilities(self) -> np.ndarray:
-        """Normalised log10 probability of every class (column) after every context ``far * CLASSES + near`` (row)."""
-        out = np.empty((CLASSES**2, CLASSES), np.float32)
-        for at in range(0, len(out), CLASSES * 16):
-            rows = np.arange(at, min(len(out), at + CLASSES * 16))
-            scores = (self.hidden(rows) @ self.targets.T + self.bias).astype(np.float32)
-            scores -= scores.max(axis=1, keepdims=True)
-            out[rows] = (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.float32(np.log(10))
+    def __init__(self, unigram: np.ndarray, seed: int = 3):
+        rng, n = np.random.default_rng(seed), len(unigram)
+        mass = np.cumsum(np.sqrt(unigram))
+        self.group = np.unique((mass / mass[-1] * (GROUPS - 1)).astype(np.int64), return_inverse=True)[1]
+        self.starts = np.append(np.flatnonzero(np.diff(self.group, prepend=-1)), n)
+        self.unigram, self.shares = unigram, np.add.reduceat(unigram, self.starts[:-1]).astype(np.float32)
+        biased = lambda p: np.column_stack([np.zeros((len(p), WIDTH)), np.log(p)]).astype(np.float32)
+        eye = np.eye(WIDTH, dtype=np.float32) * np.float32(0.7)
+        self.values = {"words": rng.normal(0, 0.3, (n, WIDTH)).astype(np.float32), "targets": biased(unigram), "near": eye, "far": eye.copy(), "groups": biased(self.shares)}
+        self.squares = {k: np.full(len(v), 1e-6, np.float32) for k, v in self.values.items()}
+
+    def hidden(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """What two units predict, with a last column of ones for the bias."""
+        v = self.values
+        out = np.ones((len(far), WIDTH + 1), np.float32)
+        out[:, :WIDTH] = v["words"][far] @ v["far"] + v["words"][near] @ v["near"]
         return out
 
-    def fit(self, counts: np.ndarray, unigram: np.ndarray, epochs: int = 6, batch: int = 512, rate: float = 0.1) -> LogBilinear:
-        """Noise-contrastive estimation on how often each class followed each context, with one noise sample for each batch."""
-        rng = np.random.default_rng(17)
-        squares = {k: np.full_like(v, 1e-6) for k, v in vars(self).items()}
-        log_noise = np.log(NOISE * unigram)
-        seen = np.flatnonzero(counts.any(axis=1))
-        for _ in range(epochs):
-            order = rng.permutation(seen)
-            for at in range(0, len(order), batch):
-                rows = order[at : at + batch]
-                real = counts[rows].astype(float)
-                real /= real.sum()
-                noise = rng.multinomial(NOISE, unigram) * real.sum(axis=1, keepdims=True)
-                hidden = self.hidden(rows)
-                # How likely each class is to be data rather than noise.
-                data = 1 / (1 + np.exp(-np.clip(hidden @ self.targets.T + self.bias - log_noise, -30, 30)))
-                miss = noise * data - real * (1 - data)
-                pull, by_far, by_near = miss @ self.targets, np.zeros_like(self.classes), np.zeros_like(self.classes)
-                np.add.at(by_far, rows // CLASSES, pull)
-                np.add.at(by_near, rows % CLASSES, pull)
-                gradient = {
-                    "classes": by_far @ self.far.T + by_near @ self.near.T, "near": self.classes.T @ by_near,
-                    "far": self.classes.T @ by_far, "targets": miss.T @ hidden, "bias": miss.sum(axis=0),
-                }
-                for k, g in gradient.items():
-                    squares[k] += g * g
-                    getattr(self, k)[...] -= rate * g / np.sqrt(squares[k])
-        return self
+    def log_probability(self, far: np.ndarray, near: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """Normalised log10 probability of each unit after the two before it."""
+        out, targets, groups = np.empty(len(units)), self.values["targets"], self.values["groups"]
+        for at in range(0, len(units), TOKENS_AT_ONCE):
+            part = slice(at, at + TOKENS_AT_ONCE)
+            hidden, group = self.hidden(far[part], near[part]), self.group[units[part]]
+            found = np.einsum("ij,ij->i", hidden, groups[group])
+            for a in range(0, len(found), CELLS // GROUPS):
+                found[a : a + CELLS // GROUPS] -= log_sums(hidden[a : a + CELLS // GROUPS] @ groups.T)
+            order = np.argsort(group, kind="stable")
+            edges = np.searchsorted(group[order], np.arange(len(self.starts)))
+            for g in np.flatnonzero((np.diff(edges) > 0) & (np.diff(self.starts) > 1)):
+                first, last = self.starts[g], self.starts[g + 1]
+                step = max(1, CELLS // (last - first))
+                for a in range(edges[g], edges[g + 1], step):
+                    rows = order[a : min(a + step, edges[g + 1])]
+                    scores = hidden[rows] @ targets[first:last].T
+                    own = scores[np.arange(len(rows)), units[part][rows] - first]
+                    found[rows] += own - log_sums(scores)
+            out[part] = found
+        return out / np.log(10)
+
+    def update(self, name: str, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """One step down the summed gradient of each row, shorter the more a row has moved."""
+        order = np.argsort(rows, kind="stable")
+        first = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        rows, gradient = rows[order][first], np.add.reduceat(gradient[order], first)
+        self.squares[name][rows] += (gradient * gradient).mean(axis=1)
+        self.values[name][rows] -= RATE * gradient / np.sqrt(self.squares[name][rows])[:, None]
+
+    def fit(self, far: np.ndarray, near: np.ndarray, units: np.ndarray, rng: np.random.Generator) -> None:
+        """Noise-contrastive estimation on units in their contexts, with one noise sample for each batch."""
+        v, every = self.values, {k: np.arange(len(self.values[k])) for k in ("near", "far", "groups")}
+        log_noise, noise_groups = np.log(NOISE * self.unigram).astype(np.float32), NOISE * self.shares
+        below = np.cumsum(self.unigram)
+        for at in range(0, len(units), BATCH):
+            f, n, u = (x[at : at + BATCH] for x in (far, near, units))
+            noise = np.minimum(np.searchsorted(below, rng.random(NOISE)), len(below) - 1)
+            hidden, real, other = self.hidden(f, n), v["targets"][u], v["targets"][noise]
+            # How likely the real ones are taken for noise, and noise for real ones.
+            lift = sigmoid(log_noise[u] - np.einsum("ij,ij->i", hidden, real))[:, None]
+            sink = sigmoid(hidden @ other.T - log_noise[noise])
+            miss, own = sigmoid(hidden @ v["groups"].T - np.log(noise_groups)), (np.arange(len(u)), self.group[u])
+            missed = 1 - miss[own]
+            miss *= noise_groups
+            miss[own] -= missed
+            pull = (sink @ other - lift * real + miss @ v["groups"])[:, :WIDTH]
+            by_near, by_far = v["words"][n].T @ pull, v["words"][f].T @ pull
+            contexts = np.concatenate((pull @ v["near"].T, pull @ v["far"].T))
+            self.update("targets", np.concatenate((u, noise)), np.concatenate((-lift * hidden, sink.T @ hidden)))
+            self.update("words", np.concatenate((n, f)), contexts)
+            self.update("groups", every["groups"], miss.T @ hidden)
+            self.update("near", every["near"], by_near)
+            self.update("far", every["far"], by_far)
+
+    def weighted(self, seen: np.ndarray) -> np.ndarray:
+        """All numbers times their weight, then the weights: how often each unit was seen, and any."""
+        weights = np.append(seen + 0.01, seen.sum()).astype(np.float32)
+        parts = [x * (weights[:-1] if k in ("words", "targets") else weights[-1:]).reshape(-1, *[1] * (x.ndim - 1)) for d in (self.values, self.squares) for k, x in d.items()]
+        return np.concatenate([*(p.ravel() for p in parts), weights])
+
+    def take_mean(self, sums: np.ndarray) -> None:
+        """Replaces all numbers by the mean of models, from the sum of what :meth:`weighted` gave for each."""
+        weights, at = sums[-len(self.unigram) - 1 :], 0
+        for d in (self.values, self.squares):
+            for k, x in d.items():
+                w = (weights[:-1] if k in ("words", "targets") else weights[-1:]).reshape(-1, *[1] * (x.ndim - 1))
+                d[k] = (sums[at : at + x.size].reshape(x.shape) / w).astype(np.float32)
+                at += x.size
 
 
 @dataclass
 class Vocabulary:
-    """Totals of the training words, the most frequent of them, and the counts of every class."""
+    """Totals of the training words, the most frequent of them, and the counts of every unit.
+
+    Unit 0 is the end of a text; then come the ``trained`` words with a unit
+    of their own, by falling frequency; then the endings.
+    """
 
     total: int
     different: int
     head: dict[bytes, int]
     counts: np.ndarray
-    classes: np.ndarray
-    class_total: np.ndarray
-    class_different: np.ndarray
+    trained: int
+    unit_total: np.ndarray
+    unit_different: np.ndarray
 
     @classmethod
     def build(cls, counts: DataFrame, texts: int) -> Vocabulary:
-        """From all word counts and the number of training texts; reads at most ``HEAD_WORDS`` of the most frequent and one row a class."""
+        """From all word counts and the number of training texts; reads at most ``HEAD_WORDS`` of the most frequent and one row an ending."""
         level = F.floor(F.log2("n") * 16).cast("int")
         lowest, room = 1 << 30, HEAD_WORDS
         for found_level, size in counts.groupBy(level.alias("l")).count().orderBy(F.desc("l")).collect():
@@ -161,78 +215,94 @@ class Vocabulary:
                 break
             lowest, room = found_level, room - size
         head = sorted(counts.where(level >= lowest).collect(), key=lambda r: (-r.n, bytes(r.word)))
-        per = counts.groupBy(ending_class_column("word").alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()
-        total, different = np.zeros(CLASSES), np.zeros(CLASSES)
-        for r in per:
-            total[r.c], different[r.c] = r.n, r.v
+        per = counts.groupBy(ending_column("word").alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()
         found = [bytes(r.word) for r in head]
         n = np.array([r.n for r in head], np.int64)
-        classes = np.array([i + 1 if i < FREQUENT else ending_class(w) for i, w in enumerate(found)], np.int64)
-        for i, w in enumerate(found[:FREQUENT]):  # these have left the class of their ending
-            total[ending_class(w)] -= n[i]
-            different[ending_class(w)] -= 1
-            total[i + 1], different[i + 1] = n[i], 1
-        total[0], different[0] = texts, texts > 0
-        return cls(int(total.sum()), int(different.sum()), {w: i for i, w in enumerate(found)}, n, classes, total, different)
+        trained = int((n >= LEAST).sum())
+        total, different = np.ones((2, 1 + trained + ENDINGS))
+        total[0], different[0], total[1 : trained + 1] = texts, texts > 0, n[:trained]
+        total[trained + 1 :] = different[trained + 1 :] = 0
+        for r in per:
+            total[trained + 1 + r.c], different[trained + 1 + r.c] = r.n, r.v
+        left = trained + 1 + np.array([ending(w) for w in found[:trained]], np.int64)
+        np.subtract.at(total, left, n[:trained])
+        np.subtract.at(different, left, 1)
+        return cls(int(total.sum()), int(different.sum()), {w: i for i, w in enumerate(found)}, n, trained, total, different)
 
     @property
     def unigram(self) -> np.ndarray:
-        return (self.class_total + 1) / (self.class_total + 1).sum()
+        return (self.unit_total + 1) / (self.unit_total + 1).sum()
 
     @property
     def log_size(self) -> np.ndarray:
-        """log10 of what a word's count plus one is divided by within its class; one place is kept for unseen words."""
-        return np.log10(self.class_total + self.class_different + 1)
+        """log10 of what a word's count plus one is divided by within its unit; one place is kept for unseen words."""
+        return np.log10(self.unit_total + self.unit_different + 1)
 
     def classify(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Place in the head (-1: none) and class of each word."""
+        """Place in the head (-1: none) and unit of each word."""
         place = np.fromiter(map(self.head.get, tokens, repeat(-1)), np.int64, len(tokens))
-        classes = self.classes[place] if len(self.classes) else np.zeros(len(tokens), np.int64)
-        rest = np.flatnonzero(place < 0)
-        classes[rest] = [ending_class(tokens[i]) for i in rest.tolist()]
-        return place, classes
+        units = place + 1
+        rest = np.flatnonzero((place < 0) | (place >= self.trained))
+        units[rest] = [self.trained + 1 + ending(tokens[i]) for i in rest.tolist()]
+        return place, units
 
 
-def contexts(classes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """``far * CLASSES + near`` before each position of texts that end at ``ends``; a text starts after two ends."""
-    near = np.append(0, classes[:-1])
+def contexts(units: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The second last and the last unit before each position of texts that end at ``ends``; a text starts after two ends."""
+    near = np.append(0, units[:-1])
     far = np.append(0, near[:-1])
-    second = ends[:-1] + 1
-    far[second[second < len(far)]] = 0
-    return far * CLASSES + near
+    far[ends[:-1] + 1] = 0
+    return far, near
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
-    """Average of the models that each partition of ``texts`` fits to all of its words."""
-    session = texts.sparkSession
-    shared = session.sparkContext.broadcast(vocabulary)
+def add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the rows ``(piece, v)`` of each piece, read one after the other."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for piece, v in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            sums[piece] = sums.get(piece, 0.0) + v.values.to_numpy().astype(float)
+    for piece, v in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([v], pa.list_(pa.float64()))], ["piece", "v"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = shared.value, np.zeros(CLASSES**3, np.int32)
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                _, _, classes, ends = joined_classes(known, batch.column(0).slice(at, TEXTS_AT_ONCE).to_pylist())
-                np.add.at(counts, contexts(classes, ends) * CLASSES + classes, 1)
-        if weight := float(counts.sum(dtype=np.int64)):
-            model = LogBilinear.start(known.unigram).fit(counts.reshape(-1, CLASSES), known.unigram)
-            yield pa.RecordBatch.from_pydict({"weight": [weight], "values": [model.flat()]})
-
-    fitted = texts.select("text").mapInArrow(run, "weight double, values array<double>")
-    part = fitted.select("weight", array_to_vector("values").alias("v"), (F.spark_partition_id() % 64).alias("part"))
-    # Two steps, so no task adds up the models of all partitions.
-    some = part.groupBy("part").agg(F.sum("weight").alias("weight"), Summarizer.mean(F.col("v"), F.col("weight")).alias("v"))
-    mean = some.groupBy(F.lit("all")).agg(Summarizer.mean(F.col("v"), F.col("weight")).alias("v")).select(vector_to_array("v").alias("v")).first()
-    return LogBilinear.from_flat(mean.v) if mean else LogBilinear.start(vocabulary.unigram)
-
-
-def joined_classes(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """All words of some texts, each text followed by its end; head places (end: -2) and classes of them; where the ends are."""
+
+def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
+    """The model after ``ROUNDS`` rounds, each on its share of ``texts``."""
+    session, model = texts.sparkSession, LogBilinear(vocabulary.unigram)
+    # A model is sent for several partitions of text at once, so models stay small beside the text.
+    tasks = max(session.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // MERGED)
+    for turn in range(ROUNDS):
+        shared = session.sparkContext.broadcast((vocabulary, model))
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
+            (known, start), rng = shared.value, np.random.default_rng(turn)
+            own, seen = deepcopy(start), np.zeros(len(start.unigram))
+            for batch in batches:
+                for at in range(0, len(batch), TEXTS_AT_ONCE):
+                    _, _, units, ends = joined_units(known, batch.column(0).slice(at, TEXTS_AT_ONCE).to_pylist())
+                    order = rng.permutation(len(units))
+                    own.fit(*(x[order] for x in (*contexts(units, ends), units)), rng)
+                    seen += np.bincount(units, minlength=len(seen))
+            if seen.any():
+                flat = own.weighted(seen)
+                for piece, at in enumerate(range(0, len(flat), PIECE)):
+                    yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([flat[at : at + PIECE]], pa.list_(pa.float32()))], ["piece", "v"])
+
+        chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text").coalesce(tasks)
+        models = chosen.mapInArrow(run, "piece int, v array<float>").repartition("piece")
+        sums = models.mapInArrow(add_pieces, "piece int, v array<double>").toArrow().sort_by("piece")
+        if len(sums):
+            model.take_mean(sums.column("v").combine_chunks().flatten().to_numpy())
+    return model
+
+
+def joined_units(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """All words of some texts, each text followed by its end; head places (end: -2) and units of them; where the ends are."""
     split = [words(t) for t in texts]
     ends = np.cumsum([len(t) + 1 for t in split]) - 1
     tokens = list(chain.from_iterable((*t, b"") for t in split))
-    place, classes = vocabulary.classify(tokens)
-    place[ends], classes[ends] = -2, 0
-    return tokens, place, classes, ends
+    place, units = vocabulary.classify(tokens)
+    place[ends], units[ends] = -2, 0
+    return tokens, place, units, ends
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -254,19 +324,18 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
 
     def run(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
         known, model = shared.value
-        table = model.table
         log_count, log_size = np.log10(known.counts + 1), known.log_size
-        log_end = np.log10(known.class_total[0] + 1)
+        log_end = np.log10(known.unit_total[0] + 1)
         for at in range(0, len(batch), TEXTS_AT_ONCE):
             row, keys, texts = (batch.column(i).slice(at, TEXTS_AT_ONCE).to_pylist() for i in range(3))
-            tokens, place, classes, ends = joined_classes(known, texts)
+            tokens, place, units, ends = joined_units(known, texts)
             starts = np.append(0, ends[:-1] + 1)
             add = lambda x, starts=starts: np.add.reduceat(x, starts)
-            predicted = table[contexts(classes, ends), classes].astype(float)
+            predicted = model.log_probability(*contexts(units, ends), units)
             counted = np.where(place >= 0, log_count[place] if len(log_count) else 0.0, np.where(place == -2, log_end, 0.0))
-            shares = classes > FREQUENT
-            base, inside = add(counted), add(predicted + shares * (counted - log_size[classes]))
-            seen = add(((place >= 0) | ((place == -2) & (known.class_total[0] > 0))).astype(np.int64))
+            shares = units > known.trained
+            base, inside = add(counted), add(predicted + shares * (counted - log_size[units]))
+            seen = add(((place >= 0) | ((place == -2) & (known.unit_total[0] > 0))).astype(np.int64))
             # Words outside the head are looked up in the full counts; the sums of a text travel with its first one.
             rare = np.flatnonzero(place == -1)
             owner = np.searchsorted(ends, rare)

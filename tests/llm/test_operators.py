@@ -213,8 +213,20 @@ def test_text_scores_equal_counts_and_are_probabilities(docs, none, texts):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(w), sum(x in counts for x in w), total)
         assert r.base_score == pytest.approx(sum(math.log10((counts[x] + 1) / (total + different + 1)) for x in w)) and r.score < 0
     assert scoring.score_texts(none, learn).count() == 0
-    model = scoring.LogBilinear.start(np.full(scoring.CLASSES, 1 / scoring.CLASSES))
-    assert np.allclose((10.0 ** model.log_probabilities()[:500]).sum(axis=1), 1, atol=1e-3)
+    rng, n = np.random.default_rng(5), 700
+    model = scoring.LogBilinear(rng.dirichlet(np.ones(n)) + 1e-6)
+    model.fit(*rng.integers(0, n, (3, 5000)), rng)
+    far, near = np.repeat(rng.integers(0, n, (2, 500)), n, axis=1)
+    assert np.allclose((10.0 ** model.log_probability(far, near, np.tile(np.arange(n), 500))).reshape(500, n).sum(axis=1), 1, atol=1e-3)
+
+
+def test_text_scores_know_which_word_follows_a_word(spark):
+    """Made-up word pairs; all first words end alike, and so do all second ones."""
+    rng = np.random.default_rng(8)
+    say = lambda shift: " ".join(f"{i}first {(i + shift) % 400}second" for i in rng.permutation(400).tolist())
+    rows = [(i, say(0)) for i in range(150)] + [(1000, say(0)), (1001, say(7))]
+    got = {r.doc_id: r.score for r in scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 1000).collect()}
+    assert got[1000] > got[1001] + 100, (got[1000], got[1001])
 
 
 def test_benchmark_leaks(spark, none):
