@@ -61,3 +61,15 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dic
 def remainder(key: str, modulus: int) -> Column:
     """``crc32`` of the key written as text, modulo ``modulus``: a fold that no row order can change."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % modulus
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: list[str], share: int = 1024) -> DataFrame:
+    """Inner join of ``rows`` with a ``table`` that holds each key once, whatever the number of rows per key.
+
+    Fewer than ``share`` keys can hold more than one in ``share`` rows; their
+    entries are broadcast, so no task gets all rows of a frequent key.
+    """
+    least = rows.count() / share
+    frequent = F.broadcast(rows.groupBy(*on).count().where(F.col("count") > least).select(*on))
+    often = rows.join(F.broadcast(table.join(frequent, on, "left_semi")), on)
+    return often.unionByName(rows.join(frequent, on, "left_anti").join(table, on))
