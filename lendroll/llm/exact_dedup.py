@@ -18,7 +18,7 @@ BLOCK = 1024
 #: A value that holds more than one in this many rows is named apart from the others.
 FREQUENT = 1024
 #: Rows in one sorted bucket, on average.
-BUCKET_ROWS = 65536
+BUCKET_ROWS = 4096
 
 
 def normalised(text: str) -> Column:
@@ -29,15 +29,19 @@ def normalised(text: str) -> Column:
     return F.regexp_replace(F.coalesce(F.col(text).cast("string"), F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
 
 
+def hashed(rows: DataFrame, value: str, step: str) -> DataFrame:
+    """``rows`` written with a hash of ``value``, as :func:`integer_names` reads them several times."""
+    return written(rows.withColumn("_hash", F.xxhash64(value)), f"{step}-values")
+
+
 def integer_names(rows: DataFrame, value: str, step: str) -> DataFrame:
-    """``rows`` with ``name``, a positive or negative integer that only rows with an equal ``value`` share.
+    """Hashed ``rows`` with ``name``, a positive or negative integer that only rows with an equal ``value`` share.
 
     Values are hashed into buckets, and their rank in the bucket and the
     bucket make the name.  Fewer than ``FREQUENT`` values can hold more than
     one in ``FREQUENT`` rows; these are numbered first and reach the rows by a
     broadcast, so no task sorts all rows of a frequent value.
     """
-    rows = written(rows.withColumn("_hash", F.xxhash64(value)), f"{step}-values")
     count = rows.count()
     buckets = max(1, count // BUCKET_ROWS)
     frequent = rows.groupBy("_hash").count().where(F.col("count") > count / FREQUENT).select("_hash")
@@ -52,7 +56,7 @@ def integer_names(rows: DataFrame, value: str, step: str) -> DataFrame:
 
 
 def text_identities(blocks: DataFrame) -> DataFrame:
-    """``(row, level, name)`` of every text, from its blocks ``(row, place, names, block)``.
+    """``(row, level, name)`` of every text, from its hashed blocks ``(row, place, names, block)``.
 
     ``names`` says how many names the text has left.  A text is done when one
     is left; ``level`` counts the pairings up to there, and texts share an
@@ -70,7 +74,7 @@ def text_identities(blocks: DataFrame) -> DataFrame:
         pairs = pairs.select(
             "row", "place", F.ceil(F.col("names") / 2).cast("int").alias("names"), F.struct("left", F.coalesce("right", F.lit(0)).alias("right")).alias("pair")
         )
-        named = integer_names(pairs, "pair", f"pairs-{level}")
+        named = integer_names(hashed(pairs, "pair", f"pairs-{level}"), "pair", f"pairs-{level}")
         done.append(named.where("names = 1").select("row", F.lit(level).alias("level"), "name"))
     identities = done[0]
     for part in done[1:]:
@@ -93,15 +97,15 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     listed = rows.select("row", "_key", F.sha2("_text", 256).alias("_sha"), cut.alias("_blocks"))
     blocks = listed.select("row", "_key", "_sha", F.greatest(F.size("_blocks"), F.lit(1)).alias("names"), F.posexplode_outer("_blocks").alias("place", "block"))
     first = F.coalesce("place", F.lit(0)) == 0
-    blocks = written(
+    blocks = hashed(
         blocks.select(
             "row", F.coalesce("place", F.lit(0)).alias("place"), "names", F.coalesce("block", F.lit("")).alias("block"),
             F.when(first, F.col("_key")).alias("_key"), F.when(first, F.col("_sha")).alias("_sha"),
         ),
-        "text-blocks",
+        "block", "blocks",
     )
     heads = blocks.where("place = 0").select("row", "_key", "_sha")
-    known = written(text_identities(blocks.select("row", "place", "names", "block")).join(heads, "row"), "text-identities")
+    known = written(text_identities(blocks.drop("_key", "_sha")).join(heads, "row"), "text-identities")
     order = F.struct(F.col("_key").isNull(), "_key", "row")
     groups = known.groupBy("level", "name").agg(F.count("*").alias("group_size"), F.min(order).alias("_best"))
     return lookup(known, groups, ["level", "name"]).select(

@@ -46,7 +46,8 @@ def test_repeated_rows_null_keys_and_no_rows(spark):
 def test_names_tell_values_apart(spark):
     """One value holds half of the rows, so it is numbered apart from the others."""
     rows = [(i, 0, f"v{i % 500}" if i % 2 else "often") for i in range(3000)]
-    named = exact_dedup.integer_names(spark.createDataFrame(rows, "row long, place int, value string"), "value", "test").collect()
+    hashed = exact_dedup.hashed(spark.createDataFrame(rows, "row long, place int, value string"), "value", "test")
+    named = exact_dedup.integer_names(hashed, "value", "test").collect()
     values = {r: v for r, _, v in rows}
     assert len({(values[r.row], r.name) for r in named}) == len({r.name for r in named}) == len(set(values.values()))
 
