@@ -33,7 +33,7 @@ BEST = 2000
 #: One document in ``SAMPLE`` proposes phrases that occur at least ``PROPOSED`` times in the sample.
 SAMPLE, PROPOSED = 16, 3
 #: Text bytes whose phrases are counted together before they leave the task.
-CHUNK = 8 << 20
+CHUNK = 4 << 20
 #: The largest bitmap of phrases: 16 MB.
 MAX_BITS = 1 << 27
 NO_LANGUAGE = "und"
