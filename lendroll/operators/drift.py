@@ -26,10 +26,12 @@ def rounded(x: str, digits: int = SIGNIFICANT_DIGITS) -> str:
     return f"(CASE WHEN abs({x}) BETWEEN 1e-290D AND 1e290D THEN rint({x} * {scale}) / {scale} WHEN abs({x}) < 1e-290D THEN 0D ELSE {x} END)"
 
 
-def value_counts(df: DataFrame, new: Column, columns: Sequence[str], value: str) -> DataFrame:
+def value_counts(df: DataFrame, new: Column, columns: Sequence[str], numeric: bool) -> DataFrame:
     """``(column, value, known, new)``: rows of each group per value of each column; ``column`` is its place in ``columns``."""
-    cells = F.expr("array(" + ", ".join(value.format(q(c)) for c in columns) + ")")
+    cells = F.expr("array(" + ", ".join(f"CAST({q(c)} AS DOUBLE)" if numeric else q(c) for c in columns) + ")")
     long = df.select(new.alias("_new"), F.posexplode(cells).alias("column", "value"))
+    if numeric:
+        long = long.withColumn("value", F.expr(nan_to_null("value"))).withColumn("value", F.expr(rounded("value")))
     return long.groupBy("column", "value").agg(F.count_if(~F.col("_new")).alias("known"), F.count_if(F.col("_new")).alias("new"))
 
 
@@ -66,10 +68,10 @@ def column_drift(df: DataFrame, new: Column, exclude: Sequence[str] = ()) -> Dat
     text = [c for c in string_columns(df) if c not in exclude]
     numeric = [c for c in df.columns if c not in exclude and c not in text]
     parts = []
-    for columns, value in ((numeric, rounded(nan_to_null("CAST({0} AS DOUBLE)"))), (text, "{0}")):
+    for columns in (numeric, text):
         if columns:
             names = F.array(*[F.lit(c) for c in columns])
-            found = distances(value_counts(df, new, columns, value), numeric=columns is numeric)
+            found = distances(value_counts(df, new, columns, columns is numeric), columns is numeric)
             share = lambda g: (100 * F.try_divide(F.col(f"missing_{g}").cast("double"), F.col(f"all_{g}"))).alias(f"missing_{g}_pct")
             parts.append(found.select(names[F.col("column")].alias("feature"), share("known"), share("new"), "distance"))
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

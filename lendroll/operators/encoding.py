@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendroll.functions import q, with_sql
-from lendroll.operators.quantiles import medians
+from lendroll.operators.quantiles import long_numeric, medians
 from lendroll.session import checkpoint, write_once
 
 CODES = "column string, value string, code int"
@@ -156,6 +156,31 @@ def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float,
     return {c: (r[f"m_{c}"] or 0.0, r[f"s_{c}"] or 0.0) for c in columns}
 
 
+def fit_filled_scales(df: DataFrame, columns: Sequence[str], fills: dict[str, float]) -> dict[str, tuple[float, float]]:
+    """:func:`fit_scales` of the columns as they are once missing and non-finite values have their fill.
+
+    The fill is one more value with a known count, so the columns are summed
+    up as they are, all in one aggregation over ``(column, value)``.
+    """
+    if not columns:
+        return {}
+    found = long_numeric(df, columns).groupBy("column").agg(
+        F.count(F.lit(1)).alias("n"), F.count("value").alias("held"), F.avg("value").alias("mean"), F.var_pop("value").alias("var"),
+        F.min("value").alias("least"), F.max("value").alias("most"),
+    )
+    out = dict.fromkeys(columns, (0.0, 0.0))
+    for r in found.collect():
+        fill, share = fills[r["column"]], r["held"] / r["n"]
+        values = {r["least"], r["most"]} - {None} | ({fill} if share < 1 else set())
+        if len(values) == 1:
+            out[r["column"]] = (values.pop(), 0.0)
+            continue
+        mean = share * (r["mean"] if r["held"] else fill) + (1 - share) * fill
+        spread = share * (r["var"] + (r["mean"] - mean) ** 2) + (1 - share) * (fill - mean) ** 2
+        out[r["column"]] = (mean, spread**0.5)
+    return out
+
+
 def standard_scale(df: DataFrame, columns: Sequence[str], scales: dict[str, tuple[float, float]] | None = None) -> DataFrame:
     """z = (x - mean) / population deviation; a constant column gives 0."""
     scales = fit_scales(df, columns) if scales is None else scales

@@ -2,14 +2,15 @@
 
 A :class:`Preprocessor` holds statistics fitted on training rows only --
 medians, means and population deviations, category lists -- and applies
-them as one SQL projection, so a row's features (and therefore its score)
-never depend on the other rows of a batch.  The projected columns are
-assembled into a vector for an MLlib classifier.  A :class:`TrainedModel`
+them row by row, so a row's features (and therefore its score) never depend
+on the other rows of a batch.  Numeric columns are one SQL projection; the
+indicators of a text column are one sparse vector, however many values it
+has.  Both are assembled into a vector for an MLlib classifier.  A :class:`TrainedModel`
 saves the MLlib model with a JSON manifest (kind, ordered input features,
 preprocessing state) and reloads to identical scores.
 
-Iterative fits read a persisted, pre-assembled training frame (memory and
-disk) that is released after fitting.
+Iterative fits read assembled training rows that were written once: every
+iteration is a job, and each of its tasks carries the plan of what it reads.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -27,13 +28,14 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendroll.functions import q
 from lendroll.operators import encoding
+from lendroll.session import write_once
 
 MISSING_TOKEN = "__missing__"
 
@@ -77,19 +79,10 @@ class Preprocessor:
     @classmethod
     def fit(cls, df: DataFrame, numeric: Sequence[str], text: Sequence[str], mode: str = "onehot") -> Preprocessor:
         numeric, text = list(numeric), list(text)
-        clean = df.selectExpr(
-            *[f"CASE WHEN isnan(CAST({q(c)} AS DOUBLE)) OR abs(CAST({q(c)} AS DOUBLE)) = CAST('Infinity' AS DOUBLE) "
-              f"THEN NULL ELSE CAST({q(c)} AS DOUBLE) END AS {q(c)}" for c in numeric],
-            *[q(c) for c in text],
-        )
-        medians = encoding.fit_medians(clean, numeric)
-        scales: dict[str, list[float]] = {}
-        if mode == "onehot" and numeric:
-            filled = encoding.impute_median(clean, numeric, medians)
-            scales = {c: [m, s] for c, (m, s) in encoding.fit_scales(filled, numeric).items()}
-        source = encoding.impute_constant(clean, text, MISSING_TOKEN) if mode == "onehot" else clean
-        categories = encoding.fit_sorted(source, text)
-        return cls(numeric, text, mode, medians, scales, categories)
+        medians = encoding.fit_medians(df, numeric)
+        scales = {c: list(v) for c, v in encoding.fit_filled_scales(df, numeric, medians).items()} if mode == "onehot" else {}
+        source = encoding.impute_constant(df, text, MISSING_TOKEN) if mode == "onehot" else df
+        return cls(numeric, text, mode, medians, scales, encoding.fit_sorted(source, text))
 
     def names(self) -> list[str]:
         """Names of the model inputs, in vector order (``COLUMN=value`` for indicators)."""
@@ -99,7 +92,11 @@ class Preprocessor:
         return out
 
     def exprs(self) -> list[str]:
-        """SQL texts of the model inputs, in vector order, named ``_f0``, ``_f1``, ..."""
+        """SQL texts of the inputs that are single numbers, in vector order, named ``_f0``, ``_f1``, ...
+
+        These are all inputs of a tree model, and the numeric ones of a model
+        with indicators, whose text columns follow as sparse vectors.
+        """
         out = []
         for c in self.numeric:
             x = f"CAST({q(c)} AS DOUBLE)"
@@ -109,27 +106,47 @@ class Preprocessor:
                 m, s = self.scales.get(c, [0.0, 0.0])
                 filled = "CAST(0 AS DOUBLE)" if not s else f"(({filled}) - {_lit(m)}) / {_lit(s)}"
             out.append(filled)
-        for c in self.text:
+        for c in self.text if self.mode == "codes" else []:
             cats = self.categories[c]
-            if self.mode == "onehot":
-                v = f"coalesce({q(c)}, {_lit(MISSING_TOKEN)})"
-                out += [f"CASE WHEN {v} = {_lit(k)} THEN 1.0D ELSE 0.0D END" for k in cats]
+            if cats:
+                pairs = ", ".join(f"{_lit(k)}, {i}" for i, k in enumerate(cats))
+                code = f"coalesce(try_element_at(map({pairs}), {q(c)}), -2)"
             else:
-                if cats:
-                    pairs = ", ".join(f"{_lit(k)}, {i}" for i, k in enumerate(cats))
-                    code = f"coalesce(try_element_at(map({pairs}), {q(c)}), -2)"
-                else:
-                    code = "-2"
-                out.append(f"CAST(CASE WHEN {q(c)} IS NULL THEN -1 ELSE {code} END AS DOUBLE)")
+                code = "-2"
+            out.append(f"CAST(CASE WHEN {q(c)} IS NULL THEN -1 ELSE {code} END AS DOUBLE)")
         return [f"{e} AS _f{i}" for i, e in enumerate(out)]
 
+    @property
+    def indicated(self) -> list[str]:
+        """Text columns that become indicators."""
+        return [c for c in self.text if self.categories[c]] if self.mode == "onehot" else []
+
+    @cached_property
+    def indicators(self) -> OneHotEncoderModel:
+        """From the codes ``_t0``, ``_t1``, ... to one sparse vector each; the code after the last category sets none."""
+        sizes = [tuple(float(len(self.categories[c])) for c in self.indicated)]
+        names = [f"_t{i}" for i in range(len(self.indicated))]
+        largest = SparkSession.getActiveSession().createDataFrame(sizes, ", ".join(f"{n} double" for n in names))
+        return OneHotEncoder(inputCols=names, outputCols=[f"_v{i}" for i in range(len(names))], dropLast=True).fit(largest)
+
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``keep`` columns plus a ``features`` vector."""
-        projected = df.selectExpr(*[q(k) for k in keep], *self.exprs())
-        n = len(self.names())
-        return VectorAssembler(inputCols=[f"_f{i}" for i in range(n)], outputCol="features").transform(
-            projected
-        ).select(*[F.col(q(k)) for k in keep], "features")
+        numbers, text = self.exprs(), self.indicated
+        fills = [f"coalesce({q(c)}, {_lit(MISSING_TOKEN)}) AS _t{i}" for i, c in enumerate(text)]
+        # The numbers become one column first, so the steps after it handle few columns.
+        rows = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(numbers))], outputCol="_numbers").transform(
+            df.selectExpr(*[q(k) for k in keep], *numbers, *fills)
+        ).select(*[q(k) for k in keep], "_numbers", *[f"_t{i}" for i in range(len(text))])
+        if text:
+            codes = encoding.saved_codes(df.sparkSession, {f"_t{i}": self.categories[c] for i, c in enumerate(text)})
+            for i, c in enumerate(text):
+                rows = encoding.apply_codes(rows, codes, [f"_t{i}"], unseen_code=len(self.categories[c]), cast="double")
+            rows = self.indicators.transform(rows)
+            vectors = VectorAssembler(inputCols=["_numbers", *[f"_v{i}" for i in range(len(text))]], outputCol="features")
+            rows = vectors.transform(rows)
+        # The names of all categories would travel with the column's metadata.
+        features = F.col("features" if text else "_numbers").alias("features", metadata={})
+        return rows.select(*[F.col(q(k)) for k in keep], features)
 
     def to_json(self) -> dict:
         return {
@@ -240,14 +257,12 @@ def fit(
 ) -> TrainedModel:
     """Fit preprocessing and a classifier on ``train`` (rows with a known label)."""
     mode = "onehot" if kind == "logistic" else "codes"
-    prep = Preprocessor.fit(train, numeric, text, mode)
-    data = prep.transform(train.withColumn("_label", F.col(q(label)).cast("double")), ["_label"])
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = data.count()
-        model = _estimator(kind, n, preset, seed, **overrides).fit(data)
-    finally:
-        data.unpersist()
+    inputs = [F.col(q(c)) for c in dict.fromkeys([*numeric, *text])]
+    rows = write_once(train.select(F.col(q(label)).cast("double").alias("_label"), *inputs), "training-rows")
+    prep = Preprocessor.fit(rows, numeric, text, mode)
+    data = write_once(prep.transform(rows, ["_label"]), "training-vectors")
+    n = data.count()
+    model = _estimator(kind, n, preset, seed, **overrides).fit(data)
     info = {"n_train": n, "preset": preset if kind == "boosted_trees" else None}
     if kind == "random_forest":
         info["max_depth"] = model.getOrDefault("maxDepth")

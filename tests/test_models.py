@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendroll.operators import sampling
+from lendroll.operators import encoding, sampling
 from lendroll.operators.attribution import TreeExplainer
 from lendroll.plans import training
 from lendroll.plans.trees import Forest
@@ -118,3 +118,29 @@ def test_stratified_split_exact_counts(spark):
     assert {r.k for r in again.collect()} == {r.k for r in s.where("is_test").select("k").collect()}
     plain = sampling.stratified_split(df, "y", "k", 0.2, 42, stratify=False, rounding="ceil")
     assert plain.where("is_test").count() == math.ceil(0.2 * 1003)
+
+
+def test_scales_of_filled_columns(spark):
+    rows = [(1.0, 0.1, None, 3.0), (4.0, 0.1, None, None), (None, None, None, float("inf")), (float("nan"), 0.1, None, 3.5)]
+    df = spark.createDataFrame(rows, "a double, same double, none double, b double")
+    got = encoding.fit_filled_scales(df, df.columns, {"a": 2.5, "same": 0.1, "none": 0.0, "b": 3.25})
+    for c, filled in {"a": [1, 4, 2.5, 2.5], "same": [0.1] * 4, "none": [0] * 4, "b": [3, 3.25, 3.25, 3.5]}.items():
+        assert got[c] == (pytest.approx(np.mean(filled)), pytest.approx(np.std(filled), abs=1e-15)), c
+    assert got["same"][1] == got["none"][1] == 0
+
+
+def test_column_with_many_categories(spark):
+    """100,000 categories are one sparse vector per row, not as many SQL columns; unseen and missing values have their place."""
+    n = 100_000
+    df = spark.range(2 * n).select(
+        F.col("id"), F.concat(F.lit("v"), (F.col("id") % n).cast("string")).alias("c"), F.when(F.col("id") % 7 > 0, "x").alias("d"),
+        (F.col("id") % 10).cast("double").alias("x"), (F.col("id") % n % 2).cast("int").alias("y"),
+    )
+    model = training.fit(df, "logistic", ["x"], ["c", "d"], "id", "y", maxIter=15)
+    assert len(model.prep.names()) == model.model.numFeatures == 1 + n + 2
+    rows = spark.createDataFrame([(1, "v10", "x", 1.0), (2, "v11", None, 1.0), (3, "new", "new", None)], "id long, c string, d string, x double")
+    vectors = {r.id: r.features for r in model.prep.transform(rows, ["id"]).collect()}
+    place = {name: i for i, name in enumerate(model.prep.names())}
+    assert [set(vectors[i].indices) - {0} for i in (1, 2, 3)] == [{place["c=v10"], place["d=x"]}, {place["c=v11"], place["d=__missing__"]}, set()]
+    scored = {r.id: r.probability for r in model.score(rows).collect()}
+    assert scored[1] < 0.5 < scored[2]
