@@ -132,3 +132,15 @@ def build_full_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Applicants with all 365 features (the flagship table)."""
     return feature_tables.build_full_feature_table(spark, root)
 
+
+
+def build_traditional_features(spark: SparkSession, root: str) -> DataFrame:
+    """Applicants of both files with application features and the profiles of earlier loans and of bureau credits."""
+    tables = [read_table(spark, root, n) for n in ("previous_application", "bureau", "bureau_balance")]
+    return feature_tables.traditional_features(load_applications(spark, root).drop("is_train"), *tables)
+
+
+def build_behavioral_features(spark: SparkSession, root: str) -> DataFrame:
+    """Applicants of both files with application features and the profiles of the three monthly ledgers."""
+    tables = [read_table(spark, root, n) for n in ("pos_cash_balance", "installments_payments", "credit_card_balance")]
+    return feature_tables.behavioral_features(load_applications(spark, root).drop("is_train"), *tables)

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendroll.jobs.models import align_to_model
-from lendroll.jobs.stacking import score_with_stack
+from lendroll.jobs.stacking import STATEMENT_LABEL, score_with_stack
 from lendroll.operators.scoring import portfolio_summary, risk_band
+from lendroll.plans.row_features import statement_features
 from lendroll.plans.training import TrainedModel
 from lendroll.session import output_dir, write_once
 from lendroll.sources import read_csv, write_csv
+from lendroll.sources.schemas import TABLE_SCHEMAS
 from lendroll.sources.tables import spark_schema
 
 KEY = "SK_ID_CURR"
@@ -26,6 +28,30 @@ def read_batch(spark: SparkSession, path: str, text: Collection[str]) -> DataFra
     return read_csv(spark, path, spark_schema([(c, kind(c)) for c in names]))
 
 
+def banded(spark: SparkSession, scores: DataFrame, key: str, out: str | None) -> DataFrame:
+    """The scores with their risk bands, written under ``out`` as CSV with header, beside the portfolio summary (JSON)."""
+    scored = write_once(scores.select(key, "probability", "predicted", risk_band(F.col("probability")).alias("risk_band")), "scored-portfolio")
+    out = out or output_dir(spark, "portfolio")
+    portfolio_summary(scored).write.mode("overwrite").json(f"{out}/summary")
+    write_csv(scored, f"{out}/scored")
+    return scored
+
+
+def score_cardholders(spark: SparkSession, batch: str, model_path: str, out: str | None = None) -> DataFrame:
+    """``ID``, ``probability``, ``predicted``, ``risk_band`` of every card statement in the CSV file ``batch``.
+
+    ``model_path`` holds a saved statement model.  Columns may come in any
+    order, others are ignored, and gaps take the medians saved with the model,
+    so a score depends on its own row alone.  The portfolio summary (JSON) and
+    the scored rows (CSV with header) are written under ``out``.
+    """
+    kinds = {c: t for c, t in TABLE_SCHEMAS["card_statements"] if c != STATEMENT_LABEL}
+    names = spark.read.options(header=True, escape='"', multiLine=True).csv(batch).columns
+    rows = read_csv(spark, batch, spark_schema([(c, kinds.get(c, "string")) for c in names])).select(*kinds)
+    scores = TrainedModel.load(spark, model_path).score(statement_features(rows, keep_changes=True), keep=["ID"])
+    return banded(spark, scores, "ID", out)
+
+
 def score_portfolio(spark: SparkSession, batch: str, model_path: str, out: str | None = None) -> DataFrame:
     """``SK_ID_CURR``, ``probability``, ``predicted``, ``risk_band`` of every row of the CSV file ``batch``.
 
@@ -41,8 +67,4 @@ def score_portfolio(spark: SparkSession, batch: str, model_path: str, out: str |
     for m in models:
         rows = align_to_model(rows, m)
     scores = score_with_stack(spark, model_path, rows) if stacked else models[0].score(rows, keep=[KEY])
-    scored = write_once(scores.select(KEY, "probability", "predicted", risk_band(F.col("probability")).alias("risk_band")), "scored-portfolio")
-    out = out or output_dir(spark, "portfolio")
-    portfolio_summary(scored).write.mode("overwrite").json(f"{out}/summary")
-    write_csv(scored, f"{out}/scored")
-    return scored
+    return banded(spark, scores, KEY, out)

@@ -177,31 +177,26 @@ def target_balance(df: DataFrame, label: str = "TARGET") -> DataFrame:
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str], approx: bool = False, rsd: float = 0.01) -> DataFrame:
-    """``(column, n)``: distinct non-NULL values per column (NaN as NULL), exact or HyperLogLog++."""
+    """``(column, n)``: distinct non-NULL values per column (NaN as NULL), exact or HyperLogLog++.
+
+    Both count in long form, so one aggregation serves any number of columns.
+    """
     fields = {f.name: f.dataType.typeName() for f in df.schema.fields}
-    aggs = []
-    for c in columns:
-        x = F.col(q(c))
-        if fields[c] in ("double", "float"):
-            x = F.when(~F.isnan(x), x)
-        aggs.append((F.approx_count_distinct(x, rsd) if approx else F.count_distinct(x)).alias(c))
-    if not approx:
-        # Exact counts in long form: one partial (column, value) dedupe, then a count per column.
-        num = [c for c in columns if fields[c] in NUMERIC_KINDS]
-        txt = [c for c in columns if c not in num]
-        parts = []
-        if num:
-            parts.append(long_numeric(df, num).where(F.col("value").isNotNull()).select("column", F.col("value").cast("string").alias("value")))
-        if txt:
-            stack = ", ".join(f"'{c}', CAST({q(c)} AS STRING)" for c in txt)
-            parts.append(df.selectExpr(f"stack({len(txt)}, {stack}) AS (column, value)").where(F.col("value").isNotNull()))
-        long = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        counted = long.distinct().groupBy("column").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-        names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
-        return names.join(counted, "column", "left").select("column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-    row = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', CAST({q(c)} AS BIGINT)" for c in columns)
-    return row.selectExpr(f"stack({len(columns)}, {stack}) AS (column, n)")
+    num = [c for c in columns if fields[c] in NUMERIC_KINDS]
+    txt = [c for c in columns if c not in num]
+    parts = []
+    if num:
+        parts.append(long_numeric(df, num).where(F.col("value").isNotNull()).select("column", F.col("value").cast("string").alias("value")))
+    if txt:
+        stack = ", ".join(f"'{c}', CAST({q(c)} AS STRING)" for c in txt)
+        parts.append(df.selectExpr(f"stack({len(txt)}, {stack}) AS (column, value)").where(F.col("value").isNotNull()))
+    long = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if approx:
+        counted = long.groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("n"))
+    else:
+        counted = long.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("n"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return names.join(counted, "column", "left").select("column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def low_cardinality_columns(df: DataFrame, target: str = "TARGET", limit: int = 20) -> DataFrame:
@@ -220,12 +215,13 @@ def low_cardinality_columns(df: DataFrame, target: str = "TARGET", limit: int =
     return exact.where(F.col("n") < limit).select("column", F.col("n").alias("n_distinct"))
 
 
-def low_cardinality_screen_approx(df: DataFrame, rsd: float = 0.02, exact_below: int = 40) -> DataFrame:
+def low_cardinality_screen_approx(df: DataFrame, rsd: float = 0.01, exact_below: int = 40) -> DataFrame:
     """Approximate distinct counts of every column (HyperLogLog++), exact where the estimate is small.
 
     Columns whose estimate is under ``exact_below`` are recounted exactly
     (they have few values, so that count is cheap), so no low-cardinality
-    column is misclassified.
+    column is misclassified.  With the default ``rsd`` an error of 5 percent
+    is over five standard errors away.
     """
     approx = distinct_counts(df, df.columns, approx=True, rsd=rsd)
     small = [r["column"] for r in approx.where(F.col("n") < exact_below).collect()]
