@@ -56,11 +56,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
     rows stay repeated; columns of ``pages`` named like a new column are
     replaced.
 
-    The expansion makes (labels of the host) x (different path lengths among
-    the rules) expressions per URL; those lengths are the only thing read to
+    The expansion makes (labels of the longest rule) x (different path lengths
+    among the rules) expressions per URL at most; only these two are read to
     the driver.
     """
-    lengths = [r[0] for r in rules.select(F.length(F.coalesce("path", F.lit("")))).distinct().collect()]
+    sizes = rules.agg(F.collect_set(F.length(F.coalesce("path", F.lit("")))).alias("paths"), F.max(F.size(F.split("host", r"\."))).alias("labels")).first()
+    lengths, longest = sizes.paths, max(1, sizes.labels or 1)
     carried = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     rows = pages.select(
         F.monotonically_increasing_id().alias("_row"),
@@ -69,9 +70,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
         url_path(F.col(url)).alias("path"),
     )
     labels = F.split("host", r"\.")
-    suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
-    )
+    # No rule is longer than this many labels, so no longer end of the host can match.
+    last = F.least(F.size(labels), F.lit(longest))
+    ends = F.slice(labels, F.size(labels) - last + 1, last)
+    suffixes = F.transform(F.sequence(F.lit(1), last), lambda i: F.array_join(F.slice(ends, i, last), "."))
     reach = F.filter(F.array(*[F.lit(n) for n in sorted(lengths)]).cast("array<int>"), lambda n: n <= F.length("path"))
     expressions = (
         rows.select("*", F.explode_outer(suffixes).alias("_suffix"))
