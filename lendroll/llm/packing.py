@@ -3,7 +3,8 @@
 Documents are tokenised once and written with their offset inside the
 partition.  The totals of the partitions, a table with one row each, give
 the offset of every partition in the concatenated stream; each document then
-knows which fixed windows it crosses and cuts itself there.
+knows which fixed windows it crosses and cuts itself there.  Ids travel as the
+bytes of little-endian 32-bit numbers, which Spark can cut without Python.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 import re
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
@@ -20,10 +20,10 @@ from typing import TYPE_CHECKING
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendroll.llm.common import map_batches, read_table, written
+from lendroll.llm.common import read_table, written
 from lendroll.session import ship_package
 
 if TYPE_CHECKING:
@@ -33,6 +33,7 @@ WINDOW = 1024
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CACHE_PIECES = 350_000
+ID_BYTES = 4
 
 #: How byte-level BPE cuts a text before it merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -104,7 +105,7 @@ def byte_letters() -> dict[str, int]:
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``ids`` (with the end id) and the place of each document in its partition's stream."""
+    """``doc_id``, ``ids`` (with the end id, as bytes) and the place of each document in its partition's stream."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -114,77 +115,54 @@ def tokenize_documents(docs: DataFrame, tokenizer_json: str, key: str = "doc_id"
         for whole in batches:
             for start in range(0, len(whole), 256):
                 batch = whole.slice(start, 256)
-                ids = [np.append(tokenizer.encode(t or ""), np.int32(END_ID)) for t in batch.column(1).to_pylist()]
-                ends = np.cumsum([len(x) for x in ids])
-                offsets = np.concatenate(([0], ends))
+                ids = [np.append(tokenizer.encode(t or ""), END_ID).astype("<u4").tobytes() for t in batch.column(1).to_pylist()]
+                offsets = np.concatenate(([0], np.cumsum([len(x) // ID_BYTES for x in ids])))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0),
                         pa.array(np.full(len(batch), part, np.int64)),
                         pa.array(at + offsets[:-1]),
-                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids))),
+                        pa.array(ids, pa.binary()),
                     ],
                     names=["doc_id", "_part", "_at", "ids"],
                 )
-                at += int(ends[-1])
+                at += int(offsets[-1])
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, _part long, _at long, ids array<int>")
+    return rows.mapInArrow(run, "doc_id long, _part long, _at long, ids binary")
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per piece: ``doc_id``, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id``, ``offset``.
 
-    The pieces of a ``sequence_id`` fill it from ``offset`` 0 without gaps;
-    every sequence but the last holds exactly ``window`` ids.  NULL text is
-    empty and yields its end id alone; repeated rows are packed as often as
-    they occur; an empty table gives no rows; other columns are ignored.
+    ``ids`` holds the piece as little-endian unsigned 32-bit numbers.  The
+    pieces of a ``sequence_id`` fill it from ``offset`` 0 without gaps; every
+    sequence but the last holds exactly ``window`` ids.  NULL text is empty
+    and yields its end id alone; repeated rows are packed as often as they
+    occur; an empty table gives no rows; other columns are ignored.
     """
+    count = (F.octet_length("ids") / ID_BYTES).cast("long")
     tokens = written(tokenize_documents(docs, tokenizer_json, key, text), "token-ids")
-    totals = tokens.groupBy("_part").agg(F.max(F.col("_at") + F.size("ids")).alias("_total"))
+    totals = tokens.groupBy("_part").agg(F.max(F.col("_at") + count).alias("_total"))
     # One row per partition of the input, so the running sum and its broadcast stay small.
     before = totals.select(
         "_part", (F.sum("_total").over(Window.orderBy("_part")) - F.col("_total")).alias("_before")
     )
-
-    def cut(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
-        keys, starts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        ids, offsets = batch.column(2).flatten(), batch.column(2).offsets.to_numpy()
-        offsets = offsets - offsets[0]
-        counts = np.diff(offsets)
-        first, last = starts // window, (starts + counts - 1) // window
-        pieces = last - first + 1
-        row = np.repeat(np.arange(len(keys)), pieces)
-        sequence = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces) + first[row]
-        begin = np.maximum(sequence * window, starts[row])
-        end = np.minimum((sequence + 1) * window, starts[row] + counts[row])
-        edges = np.append(offsets[row] + begin - starts[row], offsets[-1])
-        yield {
-            "doc_id": keys[row], "start": begin - starts[row], "length": end - begin,
-            "ids": pa.ListArray.from_arrays(pa.array(edges, pa.int32()), ids),
-            "doc_tokens": counts[row], "sequence_id": sequence, "offset": begin - sequence * window,
-        }
-
-    placed = tokens.join(F.broadcast(before), "_part").select("doc_id", (F.col("_before") + F.col("_at")).alias("_start"), "ids")
-    return map_batches(
-        placed, cut,
-        "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long",
+    placed = tokens.join(F.broadcast(before), "_part").select(
+        "doc_id", "ids", (F.col("_before") + F.col("_at")).alias("_first"), (F.col("_before") + F.col("_at") + count).alias("_end")
     )
 
+    def piece(sequence: Column) -> Column:
+        begin, end = F.greatest(sequence * window, "_first"), F.least((sequence + 1) * window, "_end")
+        place = lambda x: (x * ID_BYTES).cast("int")
+        return F.struct(
+            (begin - F.col("_first")).alias("start"), (end - begin).alias("length"),
+            F.substring("ids", place(begin - F.col("_first")) + 1, place(end - begin)).alias("ids"),
+            (F.col("_end") - F.col("_first")).alias("doc_tokens"), sequence.alias("sequence_id"), (begin - sequence * window).alias("offset"),
+        )
 
-def with_checksum(pieces: DataFrame) -> DataFrame:
-    """``ids`` replaced by ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit numbers."""
-    names = [c for c in pieces.columns if c != "ids"]
-
-    def check(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
-        lists = batch.column(batch.schema.get_field_index("ids"))
-        raw, at = memoryview(np.ascontiguousarray(lists.flatten().to_numpy(), "<u4")).cast("B"), lists.offsets.to_numpy()
-        at = (at - at[0]) * 4
-        sums = [zlib.crc32(raw[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
-        yield {c: batch.column(batch.schema.get_field_index(c)) for c in names} | {"ids_crc32": np.array(sums, np.int64)}
-
-    schema = ", ".join(f"{c} long" for c in [*names, "ids_crc32"])
-    return map_batches(pieces, check, schema)
+    windows = F.sequence(F.floor(F.col("_first") / window), F.floor((F.col("_end") - 1) / window))
+    return placed.select("doc_id", F.inline(F.transform(windows, piece)))
 
 
 def load_tokenizer(folder: str | None = None) -> str:
@@ -195,6 +173,6 @@ def load_tokenizer(folder: str | None = None) -> str:
 
 def pack_corpus(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 1024 ids; each piece with a checksum of its ids."""
-    return with_checksum(pack_documents(read_table(spark, root, "documents"), load_tokenizer())).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return pack_documents(read_table(spark, root, "documents"), load_tokenizer()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -133,17 +133,30 @@ def test_packing_round_trip(docs, none, texts):
     encode = Tokenizer.from_str(model)
     rows = packing.pack_documents(docs, model, 64).collect()
     whole, filled = {}, Counter()
+    ids = lambda r: np.frombuffer(r.ids, "<u4").tolist()
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
-        assert r.offset == filled[r.sequence_id] and len(r.ids) == r.length > 0
+        assert r.offset == filled[r.sequence_id] and len(ids(r)) == r.length > 0
         filled[r.sequence_id] += r.length
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
         assert r.start == len(whole.setdefault(r.doc_id, []))
-        whole[r.doc_id] += r.ids
+        whole[r.doc_id] += ids(r)
     assert whole == {i: [*encode.encode(t or "", add_special_tokens=False).ids, 0] for i, t in texts}
     assert set(list(filled.values())[:-1]) == {64} and sorted(filled) == list(range(len(filled)))
     assert packing.pack_documents(none, model).count() == 0
 
 
+def test_checksums_of_packed_documents(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    docs = spark.createDataFrame([(1, "a short text"), (2, "word " * 3000), (3, None)], "doc_id long, text string")
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    encode = Tokenizer.from_str(packing.load_tokenizer())
+    whole = {r.doc_id: np.array([*encode.encode(r.text or "", add_special_tokens=False).ids, 0], "<u4") for r in docs.collect()}
+    got = packing.pack_corpus(spark, str(tmp_path)).collect()
+    assert len(got) > 4 and sum(r.length for r in got) == sum(map(len, whole.values()))
+    assert all(r.ids_crc32 == zlib.crc32(whole[r.doc_id][r.start : r.start + r.length].tobytes()) for r in got)
+
+
 @pytest.mark.parametrize("text", ["", " ", "a  b", "don't\n x", "a <|endoftext|> b", "é\u00a0 ß  12 3!", "\x1c a \u0085 b", "日本 語", "a\r\n b"])
 def test_cached_tokens_are_the_tokenizers(text):
     cached = packing.CachedTokenizer(packing.load_tokenizer())
@@ -160,6 +173,21 @@ def test_shards_are_gapless_and_even_with_a_hot_text(spark, docs, none):
     assert sharding.shard_documents(none).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    """Made-up groups of up to 600 equal texts; only the text that fills half of the table is split."""
+    rng = np.random.default_rng(6)
+    sizes = {f"{i} " + "x" * int(rng.integers(1, 400)): int(n) for i, n in enumerate(np.minimum(rng.zipf(1.3, 3000), 600))}
+    rows = [t for t, n in sizes.items() for _ in range(n)]
+    rows += ["common"] * len(rows)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(7)
+    got = spark_pdf(sharding.shard_documents(docs).join(docs, "doc_id"))
+    shards = got.groupby("text").shard.nunique()
+    assert shards.pop("common") > 1 and (shards == 1).all()
+    weights = got.groupby("shard")["size"].sum()
+    assert len(weights) == 16 and weights.max() < 1.03 * weights.mean()
+    assert all(sorted(g.slot) == list(range(len(g))) for _, g in got.groupby("shard"))
+
+
 def test_url_verdicts(spark):
     cases = {
         "https://a.example.net/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"), "http://EXAMPLE.net/de/": ("example.net", "/de/", "net/", "block"),
@@ -171,6 +199,11 @@ def test_url_verdicts(spark):
     assert len(got) == len(cases) + 1 and all((r.host, r.path, r.rule, r.verdict) == cases[r.url] for r in got)
 
 
+def test_url_with_a_very_long_host(spark):
+    pages = spark.createDataFrame([(1, "http://" + "a." * 50_000 + "example.net/en/")], "page_id long, url string")
+    assert url_filter.filter_urls(pages, url_filter.rule_table(spark, url_filter.CRAWL_RULES)).first().rule == "example.net/en/"
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_page_verdicts_match_sql(spark, size):
     con = duckdb.connect()
