@@ -13,6 +13,7 @@ so the place of the main text is known.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import escape, unescape
 
@@ -46,10 +47,16 @@ AROUND = re.compile(
 )
 GROUPS = [{"article", "main"}, {"nav", "header", "footer", "aside", "form", "dialog", "menu"}, {"ul", "ol", "dl", "li", "dd", "dt"}, {"p", "pre", "blockquote"}, {"h1", "h2", "h3", "h4", "h5", "h6"}]
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(SILENT) + r")\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>?", re.S | re.I,
-)
+#: Silent elements whose content cannot hold markup, so without an end tag they last to the end of the page.
+RAW = frozenset("script style title textarea".split())
+#: Silent elements of other languages than HTML, which may close themselves.
+FOREIGN = frozenset(["svg", "math"])
+
+OPENING = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*+)|[!?/])")
+REST_OF_TAG = re.compile(r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
+END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*+>", re.I) for tag in SILENT}
+#: After so many tags with an unclosed quote, quotes no longer count on a page.
+BROKEN_QUOTES = 8
 ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -66,6 +73,36 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
+def markup(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """``(start, end, closing, tag, attributes)`` of every piece of markup in page order; silent elements are one piece.
+
+    Pieces without a tag are comments, declarations and silent elements.
+    Every search either moves on to what it finds or is not repeated, so the
+    time grows with the length of the page, however broken it is.
+    """
+    at, broken, endless = 0, 0, set()
+    to = lambda mark, start: len(html) if (found := html.find(mark, start)) < 0 else found + len(mark)
+    while m := OPENING.search(html, at):
+        start, tag = m.start(), (m[2] or "").lower()
+        rest = REST_OF_TAG.match(html, m.end()) if tag and broken < BROKEN_QUOTES else None
+        if not tag:
+            at = to("-->", start + 4) if html.startswith("<!--", start) else to(">", start)
+        elif rest:
+            at = rest.end()
+        else:
+            at, broken = to(">", m.end()), broken + 1
+        attributes = html[m.end() : at - 1]
+        if tag in END_TAGS:
+            if not m[1] and tag not in endless and not (tag in FOREIGN and attributes.endswith("/")):
+                end = END_TAGS[tag].search(html, at)
+                if end or tag in RAW:
+                    at = end.end() if end else len(html)
+                else:
+                    endless.add(tag)
+            tag = ""
+        yield start, at, bool(m[1]), tag, attributes
+
+
 def parse(html: str) -> Page:
     """The block structure of a page, however badly its tags are closed."""
     page, stack, parts, linked, at = Page(), [0], [], False, 0
@@ -83,11 +120,10 @@ def parse(html: str) -> Page:
         if linked:
             page.links[stack[-1]] += len(text)
 
-    for m in MARKUP.finditer(html):
-        if m.start() > at:
-            say(html[at : m.start()])
-        at = m.end()
-        closing, tag = m[2], (m[3] or "").lower()
+    for start, end, closing, tag, attributes in markup(html):
+        if start > at:
+            say(html[at:start])
+        at = end
         if tag == "a":
             linked = not closing
         elif tag == "br":
@@ -110,7 +146,6 @@ def parse(html: str) -> Page:
                     del stack[i:]
                 elif page.tags[stack[i]] in ("ul", "ol", "table", "dl"):
                     break
-            attributes = m[4]
             page.tags.append(tag)
             page.parents.append(stack[-1])
             page.hints.append(" ".join("".join(x) for x in ATTRIBUTES.findall(attributes)) if "=" in attributes else "")
@@ -225,7 +260,10 @@ def lay_out(rng: np.random.Generator, prose: list[str], labels: list[str]) -> st
 
 def train_extractor(pages: DataFrame, html: str = "html") -> BoostedTrees:
     """Trees fitted on ``TRAINING_PAGES`` layouts filled with the blocks of at most ``SAMPLE_PAGES`` pages."""
-    sample = pages.where(F.length(html) > 0).select(F.col(html).alias("h")).orderBy(F.xxhash64(html)).limit(SAMPLE_PAGES)
+    marked = pages.where(F.length(html) > 0).select(F.xxhash64(html).alias("mark"), F.col(html).alias("h"))
+    # Pages are drawn by their hashes, so only those that were drawn reach the driver.
+    drawn = [r.mark for r in marked.select("mark").distinct().orderBy("mark").limit(SAMPLE_PAGES).collect()]
+    sample = marked.where(F.col("mark").isin(drawn)).dropDuplicates(["mark"])
     texts = sorted({text for row in sample.collect() for _, text in parse(row.h).blocks})
     prose = [t for t in texts if len(t) > 80] or ["One sentence that stands for a paragraph, with a comma. And another one that follows it."]
     labels = [t for t in texts if len(t) <= 25] or ["Home", "About", "Contact"]
