@@ -35,12 +35,12 @@ from lendroll.session import ship_package
 LEAST = 50
 ENDINGS = 128
 WIDTH = 32
-NOISE = 64
+NOISE = 80
 ROUNDS = 2
 MERGED = 4
-BATCH = 512
-RATE = 0.1
-GROUPS = 64
+BATCH = 768
+RATE = 0.06
+GROUPS = 128
 TOKENS_AT_ONCE = 1 << 16
 #: Scores held at once, and numbers of a model that travel in one row.
 CELLS = 1 << 17
@@ -80,17 +80,30 @@ def count_words(texts: DataFrame) -> DataFrame:
 def sigmoid(x: np.ndarray) -> np.ndarray:
     """The logistic function, in place."""
     np.negative(x, out=x)
-    np.minimum(x, 60, out=x)
-    np.exp(x, out=x)
+    with np.errstate(over="ignore"):  # infinity gives the right zero
+        np.exp(x, out=x)
     x += 1
     return np.reciprocal(x, out=x)
 
 
 def log_sums(scores: np.ndarray) -> np.ndarray:
-    """Logarithm of the summed exponentials of each row; overwrites the scores."""
+    """Logarithm of the summed exponentials of each row; may overwrite the scores."""
+    ones = np.ones(scores.shape[1], np.float32)
+    with np.errstate(over="ignore"):
+        sums = np.exp(scores) @ ones
+    if sums.min() > 1e-30 and sums.max() < 1e38:
+        return np.log(sums)
     top = scores.max(axis=1)
     scores -= top[:, None]
-    return top + np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
+    return top + np.log(np.exp(scores, out=scores) @ ones)
+
+
+def run_sums(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the runs of rows that start at ``first``; numbers are added in pairs, as complex ones, which halves numpy's steps."""
+    width = rows.shape[1]
+    if width % 2:
+        rows = np.pad(rows, ((0, 0), (0, 1)))
+    return np.add.reduceat(rows.view(np.complex64), first).view(np.float32)[:, :width]
 
 
 class LogBilinear:
@@ -115,7 +128,7 @@ class LogBilinear:
         """What two units predict, with a last column of ones for the bias."""
         v = self.values
         out = np.ones((len(far), WIDTH + 1), np.float32)
-        out[:, :WIDTH] = v["words"][far] @ v["far"] + v["words"][near] @ v["near"]
+        out[:, :WIDTH] = v["words"].take(far, axis=0) @ v["far"] + v["words"].take(near, axis=0) @ v["near"]
         return out
 
     def log_probability(self, far: np.ndarray, near: np.ndarray, units: np.ndarray) -> np.ndarray:
@@ -124,9 +137,10 @@ class LogBilinear:
         for at in range(0, len(units), TOKENS_AT_ONCE):
             part = slice(at, at + TOKENS_AT_ONCE)
             hidden, group = self.hidden(far[part], near[part]), self.group[units[part]]
-            found = np.einsum("ij,ij->i", hidden, groups[group])
+            found = np.empty(len(hidden), np.float32)
             for a in range(0, len(found), CELLS // GROUPS):
-                found[a : a + CELLS // GROUPS] -= log_sums(hidden[a : a + CELLS // GROUPS] @ groups.T)
+                scores, own = hidden[a : a + CELLS // GROUPS] @ groups.T, group[a : a + CELLS // GROUPS]
+                found[a : a + len(own)] = scores[np.arange(len(own)), own] - log_sums(scores)
             order = np.argsort(group, kind="stable")
             edges = np.searchsorted(group[order], np.arange(len(self.starts)))
             for g in np.flatnonzero((np.diff(edges) > 0) & (np.diff(self.starts) > 1)):
@@ -134,29 +148,33 @@ class LogBilinear:
                 step = max(1, CELLS // (last - first))
                 for a in range(edges[g], edges[g + 1], step):
                     rows = order[a : min(a + step, edges[g + 1])]
-                    scores = hidden[rows] @ targets[first:last].T
+                    scores = hidden.take(rows, axis=0) @ targets[first:last].T
                     own = scores[np.arange(len(rows)), units[part][rows] - first]
                     found[rows] += own - log_sums(scores)
             out[part] = found
         return out / np.log(10)
 
-    def update(self, name: str, rows: np.ndarray, gradient: np.ndarray) -> None:
-        """One step down the summed gradient of each row, shorter the more a row has moved."""
-        order = np.argsort(rows, kind="stable")
-        first = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        rows, gradient = rows[order][first], np.add.reduceat(gradient[order], first)
-        self.squares[name][rows] += (gradient * gradient).mean(axis=1)
-        self.values[name][rows] -= RATE * gradient / np.sqrt(self.squares[name][rows])[:, None]
+    def update(self, name: str, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
+        """One step down the summed gradient of each row, shorter the more a row has moved; without ``rows``, there is one gradient a row."""
+        if not isinstance(rows, slice):
+            order = np.argsort(rows)
+            rows = rows[order]
+            first = np.append(0, np.flatnonzero(rows[1:] != rows[:-1]) + 1)
+            rows, gradient = rows[first], run_sums(gradient.take(order, axis=0), first)
+        moved = self.squares[name][rows] + np.einsum("ij,ij->i", gradient, gradient) / np.float32(gradient.shape[1])
+        self.squares[name][rows] = moved
+        gradient *= (RATE / np.sqrt(moved))[:, None]
+        self.values[name][rows] -= gradient
 
     def fit(self, far: np.ndarray, near: np.ndarray, units: np.ndarray, rng: np.random.Generator) -> None:
         """Noise-contrastive estimation on units in their contexts, with one noise sample for each batch."""
-        v, every = self.values, {k: np.arange(len(self.values[k])) for k in ("near", "far", "groups")}
+        v = self.values
         log_noise, noise_groups = np.log(NOISE * self.unigram).astype(np.float32), NOISE * self.shares
         below = np.cumsum(self.unigram)
         for at in range(0, len(units), BATCH):
             f, n, u = (x[at : at + BATCH] for x in (far, near, units))
             noise = np.minimum(np.searchsorted(below, rng.random(NOISE)), len(below) - 1)
-            hidden, real, other = self.hidden(f, n), v["targets"][u], v["targets"][noise]
+            hidden, real, other = self.hidden(f, n), v["targets"].take(u, axis=0), v["targets"].take(noise, axis=0)
             # How likely the real ones are taken for noise, and noise for real ones.
             lift = sigmoid(log_noise[u] - np.einsum("ij,ij->i", hidden, real))[:, None]
             sink = sigmoid(hidden @ other.T - log_noise[noise])
@@ -165,13 +183,13 @@ class LogBilinear:
             miss *= noise_groups
             miss[own] -= missed
             pull = (sink @ other - lift * real + miss @ v["groups"])[:, :WIDTH]
-            by_near, by_far = v["words"][n].T @ pull, v["words"][f].T @ pull
+            by_near, by_far = v["words"].take(n, axis=0).T @ pull, v["words"].take(f, axis=0).T @ pull
             contexts = np.concatenate((pull @ v["near"].T, pull @ v["far"].T))
-            self.update("targets", np.concatenate((u, noise)), np.concatenate((-lift * hidden, sink.T @ hidden)))
-            self.update("words", np.concatenate((n, f)), contexts)
-            self.update("groups", every["groups"], miss.T @ hidden)
-            self.update("near", every["near"], by_near)
-            self.update("far", every["far"], by_far)
+            self.update("targets", np.concatenate((-lift * hidden, sink.T @ hidden)), np.concatenate((u, noise)))
+            self.update("words", contexts, np.concatenate((n, f)))
+            self.update("groups", miss.T @ hidden)
+            self.update("near", by_near)
+            self.update("far", by_far)
 
     def weighted(self, seen: np.ndarray) -> np.ndarray:
         """All numbers times their weight, then the weights: how often each unit was seen, and any."""
