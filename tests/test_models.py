@@ -144,3 +144,19 @@ def test_column_with_many_categories(spark):
     assert [set(vectors[i].indices) - {0} for i in (1, 2, 3)] == [{place["c=v10"], place["d=x"]}, {place["c=v11"], place["d=__missing__"]}, set()]
     scored = {r.id: r.probability for r in model.score(rows).collect()}
     assert scored[1] < 0.5 < scored[2]
+
+
+def test_logistic_needs_few_passes_over_correlated_inputs(spark):
+    """Near copies of a column slow a first-order solver down to hundreds of passes, each of them a job."""
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(400, 5))
+    X = np.hstack([base + 10.0**-k * rng.normal(size=base.shape) for k in range(1, 5)] + [rng.normal(size=(400, 5))])
+    y = (rng.random(400) < 1 / (1 + np.exp(-(3 * X[:, 0] - 2 * X[:, 21])))).astype(int)
+    names = [f"x{i}" for i in range(X.shape[1])]
+    df = spark.createDataFrame([(i, int(t), *map(float, x)) for i, (x, t) in enumerate(zip(X, y))], ["id", "TARGET", *names])
+    spark.sparkContext.setJobGroup("few-passes", "")
+    model = training.fit(df, "logistic", names, [], "id", "TARGET", tol=1e-10).model
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-passes")) < 40
+    want = _newton_logistic((X - X.mean(axis=0)) / X.std(axis=0), y.astype(float), 30)
+    assert np.allclose([*model.coefficients.toArray(), model.intercept], want, atol=1e-6)
