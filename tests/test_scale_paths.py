@@ -29,6 +29,23 @@ def test_exact_quantiles_equal_the_sorted_ones(spark, rows):
     assert got == {c: pytest.approx(v) for c, v in want.items() if v is not None}
 
 
+def test_quantiles_of_a_wide_table_are_found_without_sorting_it(spark):
+    columns = [f"c{i}" for i in range(230)]
+    df = spark.range(50).select(*[(F.col("id") + i).cast("double").alias(c) for i, c in enumerate(columns)])
+
+    def sorting_tasks(plan):
+        found, inner = plan.metrics().get("numTasksFallBacked"), plan.children()
+        return (found.get().value() if found.isDefined() else 0) + sum(sorting_tasks(inner.apply(i)) for i in range(inner.length()))
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan keeps its metrics in one tree
+    try:
+        found = column_quantiles(df, columns, [0.0, 1.0], approx=True)
+        assert {r["column"]: r["q"] for r in found.collect()} == {c: [i, i + 49] for i, c in enumerate(columns)}
+        assert sorting_tasks(found._jdf.queryExecution().executedPlan()) == 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_sample_takes_the_smallest_draws_however_rows_are_dealt(spark):
     df = spark.range(5000).withColumnRenamed("id", "k")
     want = [r.k for r in df.orderBy(sampling.draw("k", 1, "sample"), "k").limit(700).collect()]
