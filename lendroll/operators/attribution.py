@@ -81,13 +81,17 @@ class TreeExplainer:
 
     def contributions(self, X: np.ndarray) -> np.ndarray:
         """(rows x features) Shapley contributions; each row sums to margin - base."""
-        phi = np.zeros_like(X, dtype=float)
+        # One contiguous row per feature, as leaves test and add to single features.
+        columns = np.ascontiguousarray(X.T)
+        phi = np.zeros(columns.shape)
         for feats, conds, table in self.leaves:
-            pattern = np.zeros(X.shape[0], dtype=np.int64)
+            pattern = np.zeros(X.shape[0], dtype=np.int32)
             for j, cs in enumerate(conds):
-                ok = np.ones(X.shape[0], dtype=bool)
+                ok = None
                 for f, thr, go_left in cs:
-                    ok &= (X[:, f] <= thr) if go_left else (X[:, f] > thr)
-                pattern |= ok.astype(np.int64) << j
-            phi[:, feats] += table[pattern]
-        return phi
+                    met = (columns[f] <= thr) if go_left else (columns[f] > thr)
+                    ok = met if ok is None else ok & met
+                pattern |= ok.astype(np.int32) << j
+            for j, f in enumerate(feats):
+                phi[f] += table[:, j].take(pattern)
+        return phi.T

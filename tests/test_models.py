@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lendroll.jobs.models import attribution_table
 from lendroll.operators import encoding, sampling
 from lendroll.operators.attribution import TreeExplainer
 from lendroll.plans import training
@@ -160,3 +161,13 @@ def test_logistic_needs_few_passes_over_correlated_inputs(spark):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-passes")) < 40
     want = _newton_logistic((X - X.mean(axis=0)) / X.std(axis=0), y.astype(float), 30)
     assert np.allclose([*model.coefficients.toArray(), model.intercept], want, atol=1e-6)
+
+
+def test_rows_of_one_file_are_explained_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 60, 1, 1).selectExpr("id AS k", "CAST(id % 7 AS DOUBLE) AS a", "CAST(id % 5 AS DOUBLE) AS b", "CAST(id % 7 > 3 OR id % 5 = 1 AS INT) AS y")
+    model = training.fit(rows, "boosted_trees", ["a", "b"], [], "k", "y", maxIter=3, maxDepth=2)
+    model.save(str(tmp_path))
+    explained = attribution_table(spark, model, str(tmp_path), rows)
+    assert explained.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+    sums = {r["k"]: r["s"] for r in explained.groupBy("k").agg(F.sum("contribution").alias("s")).collect()}
+    assert sums == {r["k"]: pytest.approx(r["margin"]) for r in model.score(rows).collect()}
