@@ -2,7 +2,9 @@
 
 import pytest
 
+from lendroll.operators.rollup import Slice, rollup
 from lendroll.plans import profiles
+from lendroll.plans.feature_tables import _join_all
 from lendroll.plans.profiles_sql import (
     BUREAU_BALANCE_PROFILE_SQL,
     INSTALLMENT_PROFILE_SQL,
@@ -60,3 +62,26 @@ def test_pos_profile_columns_in_order(spark):
     types = dict(df.dtypes)
     assert types["POS_SK_DPD_SUM"] == "bigint" and types["POS_M20POS_IS_DPD_SUM"] == "bigint"
     assert types["POS_M20MONTHS_BALANCE_MIN"] == "bigint"
+
+
+def test_different_values_are_counted_without_sorting_all_rows(spark):
+    rows = [(1, 1.0, 5), (1, 1.0, 5), (1, 2.0, -5), (2, None, 5), (3, 4.0, -5), (None, 1.0, 5)]
+    df = spark.createDataFrame(rows, "k long, v double, d int")
+    got = rollup(df, "k", [("v", ["nunique", "max"])], [Slice("A_"), Slice("B_", "d > 0")], extra=["count(d) AS n"])
+    assert got.columns == ["k", "A_v_NUNIQUE", "A_v_MAX", "B_v_NUNIQUE", "B_v_MAX", "n"]
+    assert {tuple(r) for r in got.collect()} == {(1, 2, 2.0, 1, 1.0, 3), (2, 0, None, 0, None, 1), (3, 1, 4.0, None, None, 1)}
+    assert "ObjectHashAggregate" not in got._jdf.queryExecution().toString()
+
+
+def test_joins_of_profiles_copy_few_columns(spark):
+    people = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "SK_ID_CURR long, name string")
+    profiles = [spark.createDataFrame([(1, *range(50))], ["SK_ID_CURR", *[f"p{p}_{i}" for i in range(50)]]) for p in range(3)]
+    joined = _join_all(people, profiles)
+    assert joined.columns == ["SK_ID_CURR", "name", *[f"p{p}_{i}" for p in range(3) for i in range(50)]]
+    assert {tuple(r) for r in joined.collect()} == {(1, "a", *[*range(50)] * 3), (2, "b", *[None] * 150), (None, "c", *[None] * 150)}
+
+    def widths(plan):
+        below = [w for i in range(plan.children().size()) for w in widths(plan.children().apply(i))]
+        return below + ([plan.output().size()] if plan.nodeName() == "Join" else [])
+
+    assert max(widths(joined._jdf.queryExecution().optimizedPlan())) < 10
