@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lendroll.functions import nan_to_null, q
 from lendroll.operators.encoding import string_columns
 from lendroll.operators.ordering import running_totals_within
+from lendroll.session import write_once
 
 SIGNIFICANT_DIGITS = 9
 
@@ -71,7 +72,9 @@ def column_drift(df: DataFrame, new: Column, exclude: Sequence[str] = ()) -> Dat
     for columns in (numeric, text):
         if columns:
             names = F.array(*[F.lit(c) for c in columns])
-            found = distances(value_counts(df, new, columns, columns is numeric), columns is numeric)
+            # Both the totals and the running totals need the counts; melting the whole table is most of the work.
+            counts = write_once(value_counts(df, new, columns, columns is numeric), "value-counts")
+            found = distances(counts, columns is numeric)
             share = lambda g: (100 * F.try_divide(F.col(f"missing_{g}").cast("double"), F.col(f"all_{g}"))).alias(f"missing_{g}_pct")
             parts.append(found.select(names[F.col("column")].alias("feature"), share("known"), share("new"), "distance"))
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

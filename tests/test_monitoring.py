@@ -114,3 +114,10 @@ def test_cutoffs_equal_direct_counts(scored):
     assert got[49].n_approved == (rows.hit == 0).sum()
     nobody = metrics.cutoff_table(scored.where("p > 0.4"), "y", "p", "credit").where("cutoff_pct = 10").first()
     assert tuple(nobody) == (10, 0, 0.0, 0.0, None, 0.0)
+
+
+def test_drift_melts_the_table_once(spark):
+    df = spark.range(100).selectExpr("id", "CAST(id % 10 AS DOUBLE) AS x", "CAST(id % 3 AS STRING) AS s")
+    found = column_drift(df, F.col("id") < 50, exclude=["id"])
+    assert "Generate" not in found._jdf.queryExecution().toString()
+    assert {r["feature"]: r["missing_new_pct"] for r in found.collect()} == {"x": 0, "s": 0}
