@@ -99,3 +99,11 @@ def test_stacked_model_scores_a_fifth_of_all_labelled_rows_and_reloads(spark, mo
     assert got.TARGET.value_counts().to_dict() == {k: int(n * 0.2 + 0.5) for k, n in labels.items()}
     again = stacking.score_with_stack(spark, path, stacking.build_stack_training_set(spark, root).where(F.col("SK_ID_CURR").isin(got.SK_ID_CURR.head(20).tolist())))
     assert spark_pdf(again).sort_values("SK_ID_CURR").probability.tolist() == pytest.approx(got.probability.head(20).tolist())
+
+
+def test_stacking_set_is_built_once(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(stacking, "stack_training_set", lambda spark, root: built.append(root) or spark.range(3))
+    monkeypatch.setattr(stacking, "_SETS", {})
+    assert [stacking.stacking_set(spark, sf("sf0.001")).count() for _ in range(2)] == [3, 3]
+    assert len(built) == 1
