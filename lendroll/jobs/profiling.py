@@ -92,13 +92,9 @@ def profile_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
     def add(section: str, df: DataFrame, column: str | None, metrics: list[str]):
         col = F.col(column) if column else F.lit(None).cast("string")
-        for m in metrics:
-            parts.append(
-                df.select(
-                    F.lit(section).alias("section"), col.alias("column"), F.lit(m).alias("metric"),
-                    F.col(m).cast("string").alias("value"),
-                )
-            )
+        # All metrics of a section in one row first: apart, each would read the whole table again.
+        cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("string").alias("value")) for m in metrics])
+        parts.append(df.select(F.lit(section).alias("section"), col.alias("column"), F.inline(cells)))
 
     add("summary", P.dataset_summary(table), None, ["n_rows", "n_columns", "missing_cells", "duplicate_rows"])
     add("missingness", P.missingness_grade(table), None, ["missing_pct", "grade"])

@@ -7,10 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lendroll.jobs import models, stacking
+from lendroll.jobs import models, profiling, stacking
 from lendroll.operators import metrics, sampling
 from lendroll.operators.quantiles import column_quantiles
-from lendroll.plans import training
+from lendroll.plans import feature_tables, training
 from lendroll.plans.profiles_sql import INSTALLMENT_PROFILE_SQL
 from lendroll.sources import read_csv, write_csv
 from lendroll.streaming.profiles import read_profile_table, run_profile_stream
@@ -107,3 +107,13 @@ def test_stacking_set_is_built_once(spark, monkeypatch):
     monkeypatch.setattr(stacking, "_SETS", {})
     assert [stacking.stacking_set(spark, sf("sf0.001")).count() for _ in range(2)] == [3, 3]
     assert len(built) == 1
+
+
+def test_report_reads_the_table_once_per_section(spark, monkeypatch):
+    table = spark.range(30).selectExpr("id AS SK_ID_CURR", "CAST(id % 2 AS INT) AS TARGET", "CAST(id * id AS DOUBLE) AS x", "CAST(id % 3 AS STRING) AS s")
+    monkeypatch.setattr(feature_tables, "build_full_feature_table", lambda spark, root: table)
+    report = profiling.profile_feature_table(spark, "")
+    # Numeric columns are read once more for their quartiles.
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 7
+    found = {(r["section"], r["column"], r["metric"]): r["value"] for r in report.collect()}
+    assert found["summary", None, "n_rows"] == "30" and found["numeric", "x", "max"] == "841.0" and found["text", "s", "mode"] == "0"
