@@ -43,7 +43,7 @@ RATE = 0.06
 GROUPS = 128
 TOKENS_AT_ONCE = 1 << 16
 #: Scores held at once, and numbers of a model that travel in one row.
-CELLS = 1 << 17
+CELLS = 1 << 18
 PIECE = 1 << 16
 HEAD_WORDS = 100_000
 COUNTER_WORDS = 500_000
@@ -98,12 +98,21 @@ def log_sums(scores: np.ndarray) -> np.ndarray:
     return top + np.log(np.exp(scores, out=scores) @ ones)
 
 
-def run_sums(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Sums of the runs of rows that start at ``first``; numbers are added in pairs, as complex ones, which halves numpy's steps."""
-    width = rows.shape[1]
-    if width % 2:
-        rows = np.pad(rows, ((0, 0), (0, 1)))
-    return np.add.reduceat(rows.view(np.complex64), first).view(np.float32)[:, :width]
+def run_sums(rows: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of runs of ``rows`` taken in ``order``; a run starts at each place in ``first``.
+
+    Most runs are single rows, which are only copied.  Numbers of the others
+    are added in pairs, as complex ones, which halves numpy's steps.
+    """
+    sizes, width = np.diff(first, append=len(order)), rows.shape[1]
+    out, several = rows.take(order[first], axis=0), np.flatnonzero(sizes > 1)
+    if len(several):
+        joined = order[np.repeat(sizes > 1, sizes)]
+        part = np.zeros((len(joined), width + width % 2), np.float32)
+        part[:, :width] = rows.take(joined, axis=0)
+        sizes = sizes[several]
+        out[several] = np.add.reduceat(part.view(np.complex64), np.cumsum(sizes) - sizes).view(np.float32)[:, :width]
+    return out
 
 
 class LogBilinear:
@@ -125,18 +134,17 @@ class LogBilinear:
         self.squares = {k: np.full(len(v), 1e-6, np.float32) for k, v in self.values.items()}
 
     def hidden(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
-        """What two units predict, with a last column of ones for the bias."""
-        v = self.values
+        """What the context vectors of two units predict, with a last column of ones for the bias."""
         out = np.ones((len(far), WIDTH + 1), np.float32)
-        out[:, :WIDTH] = v["words"].take(far, axis=0) @ v["far"] + v["words"].take(near, axis=0) @ v["near"]
+        out[:, :WIDTH] = far @ self.values["far"] + near @ self.values["near"]
         return out
 
     def log_probability(self, far: np.ndarray, near: np.ndarray, units: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each unit after the two before it."""
-        out, targets, groups = np.empty(len(units)), self.values["targets"], self.values["groups"]
+        out, words, targets, groups = np.empty(len(units)), *(self.values[k] for k in ("words", "targets", "groups"))
         for at in range(0, len(units), TOKENS_AT_ONCE):
             part = slice(at, at + TOKENS_AT_ONCE)
-            hidden, group = self.hidden(far[part], near[part]), self.group[units[part]]
+            hidden, group = self.hidden(words.take(far[part], axis=0), words.take(near[part], axis=0)), self.group[units[part]]
             found = np.empty(len(hidden), np.float32)
             for a in range(0, len(found), CELLS // GROUPS):
                 scores, own = hidden[a : a + CELLS // GROUPS] @ groups.T, group[a : a + CELLS // GROUPS]
@@ -160,7 +168,7 @@ class LogBilinear:
             order = np.argsort(rows)
             rows = rows[order]
             first = np.append(0, np.flatnonzero(rows[1:] != rows[:-1]) + 1)
-            rows, gradient = rows[first], run_sums(gradient.take(order, axis=0), first)
+            rows, gradient = rows[first], run_sums(gradient, order, first)
         moved = self.squares[name][rows] + np.einsum("ij,ij->i", gradient, gradient) / np.float32(gradient.shape[1])
         self.squares[name][rows] = moved
         gradient *= (RATE / np.sqrt(moved))[:, None]
@@ -170,20 +178,22 @@ class LogBilinear:
         """Noise-contrastive estimation on units in their contexts, with one noise sample for each batch."""
         v = self.values
         log_noise, noise_groups = np.log(NOISE * self.unigram).astype(np.float32), NOISE * self.shares
+        log_groups = np.log(noise_groups)
         below = np.cumsum(self.unigram)
         for at in range(0, len(units), BATCH):
             f, n, u = (x[at : at + BATCH] for x in (far, near, units))
             noise = np.minimum(np.searchsorted(below, rng.random(NOISE)), len(below) - 1)
-            hidden, real, other = self.hidden(f, n), v["targets"].take(u, axis=0), v["targets"].take(noise, axis=0)
+            before, last = v["words"].take(f, axis=0), v["words"].take(n, axis=0)
+            hidden, real, other = self.hidden(before, last), v["targets"].take(u, axis=0), v["targets"].take(noise, axis=0)
             # How likely the real ones are taken for noise, and noise for real ones.
             lift = sigmoid(log_noise[u] - np.einsum("ij,ij->i", hidden, real))[:, None]
             sink = sigmoid(hidden @ other.T - log_noise[noise])
-            miss, own = sigmoid(hidden @ v["groups"].T - np.log(noise_groups)), (np.arange(len(u)), self.group[u])
+            miss, own = sigmoid(hidden @ v["groups"].T - log_groups), (np.arange(len(u)), self.group[u])
             missed = 1 - miss[own]
             miss *= noise_groups
             miss[own] -= missed
-            pull = (sink @ other - lift * real + miss @ v["groups"])[:, :WIDTH]
-            by_near, by_far = v["words"].take(n, axis=0).T @ pull, v["words"].take(f, axis=0).T @ pull
+            pull = sink @ other[:, :WIDTH] - lift * real[:, :WIDTH] + miss @ v["groups"][:, :WIDTH]
+            by_near, by_far = last.T @ pull, before.T @ pull
             contexts = np.concatenate((pull @ v["near"].T, pull @ v["far"].T))
             self.update("targets", np.concatenate((-lift * hidden, sink.T @ hidden)), np.concatenate((u, noise)))
             self.update("words", contexts, np.concatenate((n, f)))
