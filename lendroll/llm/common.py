@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -38,6 +40,19 @@ def text_bytes(column: str | Column = "text") -> Column:
     return F.coalesce(c.cast("string"), F.lit("")).cast("binary")
 
 
+def release_memory() -> None:
+    """Gives back to the machine what this Python worker no longer uses.
+
+    Workers outlive their tasks, and several wait beside each running one, so
+    what they keep would add up in an executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+        if trim:
+            trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dict[str, object]]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function from one batch to column dictionaries, in the order of ``schema``."""
     ship_package(df.sparkSession)
@@ -52,8 +67,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dic
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[f.name], type=f.type) for f in arrow], schema=arrow
                 )
-            # Workers outlive their tasks; what they no longer use goes back to the machine.
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return df.mapInArrow(run, target)
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendroll.llm.common import read_table, text_bytes
+from lendroll.llm.common import read_table, release_memory, text_bytes
 from lendroll.session import ship_package
 
 K1, B = 1.2, 0.75
@@ -169,7 +169,9 @@ def benchmark_matches(items: DataFrame, text: str | Column = "text", item_key: s
                 for row, *found in shared.value.matches(texts.slice(at, TEXTS_AT_ONCE).to_pylist()):
                     out[at + row].append(dict(zip(("item_id", "score", "question_overlap", "answer_overlap"), found, strict=True)))
             number = pa.float64()
-            return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("score", number), ("question_overlap", number), ("answer_overlap", number)])))
+            answer = pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("score", number), ("question_overlap", number), ("answer_overlap", number)])))
+            release_memory()
+            return answer
 
         return matches(text_bytes(text))
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendroll.llm.common import read_table, written
+from lendroll.llm.common import read_table, release_memory, written
 from lendroll.session import ship_package
 
 if TYPE_CHECKING:
@@ -127,6 +127,7 @@ def tokenize_documents(docs: DataFrame, tokenizer_json: str, key: str = "doc_id"
                     names=["doc_id", "_part", "_at", "ids"],
                 )
                 at += int(offsets[-1])
+            release_memory()
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     return rows.mapInArrow(run, "doc_id long, _part long, _at long, ids binary")

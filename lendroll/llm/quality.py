@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendroll.llm.common import map_batches, read_table, remainder, text_bytes
+from lendroll.llm.common import map_batches, read_table, release_memory, remainder, text_bytes
 
 PASSAGE_BYTES = 1200
 SAMPLE = 4000
@@ -158,7 +158,9 @@ def quality_score(model: AttentionModel, text: str | Column = "text") -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = (texts.slice(at, TEXTS_AT_ONCE).to_pylist() for at in range(0, len(texts), TEXTS_AT_ONCE))
-        return pa.array([float(x) for part in parts for x in light.score(*encode(part))], pa.float64())
+        scores = pa.array([float(x) for part in parts for x in light.score(*encode(part))], pa.float64())
+        release_memory()
+        return scores
 
     return score(text_bytes(text))
 

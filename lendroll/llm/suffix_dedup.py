@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendroll.llm.common import map_batches, read_table, text_bytes, written
+from lendroll.llm.common import map_batches, read_table, release_memory, text_bytes, written
 from lendroll.session import ship_package
 
 THRESHOLD = 100
@@ -207,7 +207,9 @@ def compressed(text: Column) -> Column:
     @F.arrow_udf("binary")
     def compress(texts: pa.Array) -> pa.Array:
         press = zstandard.ZstdCompressor(3).compress
-        return pa.array([press(t.as_py()) for t in texts], pa.binary())
+        packed = pa.array([press(t.as_py()) for t in texts], pa.binary())
+        release_memory()
+        return packed
 
     return compress(text)
 
@@ -271,7 +273,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     @F.arrow_udf(REPORT)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         starts = range(0, max(1, len(texts)), TEXTS_AT_ONCE)
-        return pa.concat_arrays([report(texts.slice(at, TEXTS_AT_ONCE), spans.slice(at, TEXTS_AT_ONCE)) for at in starts])
+        reports = pa.concat_arrays([report(texts.slice(at, TEXTS_AT_ONCE), spans.slice(at, TEXTS_AT_ONCE)) for at in starts])
+        release_memory()
+        return reports
 
     spans = repeated_spans(docs, key, text)
     done = spans.withColumn("cut", cut("packed", "spans"))
